@@ -1,0 +1,5 @@
+WITH b AS (SELECT CASE WHEN ctc_lpa >= 20 THEN '20+ LPA' WHEN ctc_lpa >= 12 THEN '12-20 LPA' WHEN ctc_lpa >= 8 THEN '8-12 LPA' WHEN ctc_lpa >= 5 THEN '5-8 LPA' WHEN ctc_lpa >= 3 THEN '3-5 LPA' ELSE 'Below 3 LPA' END AS salary_band, CAST(CASE WHEN ctc_lpa >= 20 THEN 6 WHEN ctc_lpa >= 12 THEN 5 WHEN ctc_lpa >= 8 THEN 4 WHEN ctc_lpa >= 5 THEN 3 WHEN ctc_lpa >= 3 THEN 2 ELSE 1 END AS INTEGER) AS band_order, COUNT(*) AS offer_count FROM placements GROUP BY 1, 2),
+t AS (SELECT SUM(offer_count) AS total FROM b)
+SELECT salary_band, band_order, CAST(offer_count AS BIGINT) AS offer_count,
+  CAST(CAST((2000 * offer_count + total) // (2 * total) AS DECIMAL(20,0)) * 0.1 AS DECIMAL(10,1)) AS share
+FROM b, t ORDER BY band_order DESC
