@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placestat.config import DEFAULT_RULES, Rules
@@ -67,24 +67,28 @@ def c_blank(c: str | Column) -> Column:
     return c.isNull() | (ws_trim(c) == "")
 
 
-def salary_lpa(c: str | Column) -> Column:
-    """Salary text to lakhs per annum, two places, never NULL.
+def with_salary(df: DataFrame, text: str | Column, out: str) -> DataFrame:
+    """Add column `out`: salary text converted to lakhs per annum, never NULL.
 
     After removing currency marks: no number gives 0; a trailing K means
     thousands a month; 1000 or more is rupees a month; under 100 is already
     LPA; 100 to 999 is thousands a month.  Arithmetic is in doubles in the
-    same order as the spreadsheet tool, then rounded like toFixed(2).
+    same order as the spreadsheet tool, then rounded like toFixed(2).  The
+    steps are separate columns so each regex runs once per row.
     """
-    text = ws_trim(F.regexp_replace(F.upper(F.coalesce(col_(c), F.lit(""))), "₹|INR|RS\\.?", ""))
-    n = leading_number(text)
-    body_k = text.substr(F.lit(1), F.length(text) - 1)
-    nk = leading_number(body_k)
-    value = (F.when(text.endswith("K"), F.when(nk.isNull(), F.lit(0.0)).otherwise(nk * 0.12))
+    clean = ws_trim(F.regexp_replace(F.upper(F.coalesce(col_(text), F.lit(""))), "₹|INR|RS\\.?", ""))
+    df = df.withColumn("_sal_t", clean)
+    t = F.col("_sal_t")
+    df = df.withColumn("_sal_n", leading_number(t)).withColumn(
+        "_sal_nk", leading_number(t.substr(F.lit(1), F.length(t) - 1)))
+    n, nk = F.col("_sal_n"), F.col("_sal_nk")
+    value = (F.when(t.endswith("K"), F.coalesce(nk * 0.12, F.lit(0.0)))
              .when(n.isNull(), F.lit(0.0))
              .when(n >= 1000, (n * 12) / 100000)
              .when(n < 100, n)
              .otherwise((n * 1000 * 12) / 100000))
-    return to_fixed_2(value)
+    df = df.withColumn("_sal_v", value)
+    return df.withColumn(out, to_fixed_2(F.col("_sal_v"))).drop("_sal_t", "_sal_n", "_sal_nk", "_sal_v")
 
 
 def college_from(cell: Column, roll: Column, rules: Rules = DEFAULT_RULES) -> Column:

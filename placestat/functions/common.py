@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 
 from placestat.config import DEFAULT_RULES, Rules
 
-# JavaScript's String.prototype.trim removes every Unicode space separator,
-# tabs, line breaks and the byte-order mark; Spark's trim removes only ' '.
-WS_CLASS = r"[\s\p{Z}\x{FEFF}]"
+# The white space of JavaScript's trim and of its \s regex class: tab, line
+# feed, vertical tab, form feed, carriage return, space, no-break space,
+# ogham space mark, en quad .. hair space (U+2000-U+200A), line separator,
+# paragraph separator, narrow no-break space, medium mathematical space,
+# ideographic space and the byte-order mark.  Spark's trim removes only ' '.
+JS_SPACES = ("\t\n\x0b\x0c\r \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+             + "\u2028\u2029\u202f\u205f\u3000\ufeff")
+WS_CLASS = ("[\\t\\n\\x0B\\f\\r \\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
+            "\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]")
 
 
 def col_(c: str | Column) -> Column:
@@ -24,7 +30,7 @@ def col_(c: str | Column) -> Column:
 
 def ws_trim(c: str | Column) -> Column:
     """Trim white space the way a spreadsheet front end does (tabs, NBSP ...)."""
-    return F.regexp_replace(col_(c), rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.btrim(col_(c), F.lit(JS_SPACES))
 
 
 def blank_to_null(c: str | Column) -> Column:
@@ -124,4 +130,4 @@ def to_fixed_2(x: str | Column) -> Column:
     x = col_(x)
     tie = (F.pmod(x * 8, F.lit(2.0)) == 1.0)
     return F.when(tie, F.round(x, 2).cast("decimal(20,2)")).otherwise(
-        F.format_number(x, "0.00").try_cast("decimal(20,2)"))
+        F.call_function("format_number", x, F.lit("0.00")).try_cast("decimal(20,2)"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placestat.operators import audits, reports, search, views
+from placestat.operators import audits, clean, reports, search, views
 from placestat.operators.facts import student_facts as _student_facts
 from placestat.sources.tables import load_tables
 
@@ -217,3 +217,225 @@ def approx_ctc_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_companies(spark: SparkSession, folder: str) -> DataFrame:
     return audits.approx_distinct_companies(_t(spark, folder))
+
+
+# Upload cleaning -------------------------------------------------------------
+
+def _uploads(spark: SparkSession, folder: str):
+    t = load_tables(spark, folder, ["sheet_rows", "upload_batches"])
+    return t["sheet_rows"], t["upload_batches"], t.rules
+
+
+def route_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _, rules = _uploads(spark, folder)
+    return clean.route_sheets(rows, rules)
+
+
+def normalize_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _, rules = _uploads(spark, folder)
+    return clean.normalize_sheet_rows(rows, rules)
+
+
+def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _, rules = _uploads(spark, folder)
+    return clean.check_required_columns(rows, rules)
+
+
+def standardize_categories(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _, rules = _uploads(spark, folder)
+    return clean.standardize_categories(rows, rules)
+
+
+def normalize_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _, rules = _uploads(spark, folder)
+    return clean.normalize_salaries(rows, rules)
+
+
+def derive_college_branch(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _, rules = _uploads(spark, folder)
+    return clean.derive_college_branch(rows, rules)
+
+
+def screen_rows(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _, rules = _uploads(spark, folder)
+    return clean.screen_rows(rows, rules)
+
+
+def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    rows, batches, rules = _uploads(spark, folder)
+    return clean.quarantine_invalid_rows(rows, batches, rules)
+
+
+def staged_upload_rows(spark: SparkSession, folder: str) -> DataFrame:
+    rows, batches, rules = _uploads(spark, folder)
+    return clean.staged_upload_rows(rows, batches, rules)
+
+
+# Loads, merges and maintenance (each writes a new version under the
+# session's checkpoint folder and returns what it published) ----------------
+
+def _store(spark: SparkSession, folder: str, label: str):
+    from placestat.plans.store import SnapshotStore, new_run_root
+    return SnapshotStore(spark, new_run_root(spark, label), base=folder)
+
+
+def _load_plan(t):
+    from placestat.plans.ingest import LoadPlan
+    return LoadPlan(t["sheet_rows"], t["upload_batches"], t.rules)
+
+
+def ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.plans.ingest import ingest
+    store = _store(spark, folder, "ingest")
+    t = store.tables(["sheet_rows", "upload_batches"])
+    return ingest(store, t["sheet_rows"], t["upload_batches"]).orderBy("upload_seq", "upload_type")
+
+
+def merge_students(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.operators import merge
+    store = _store(spark, folder, "merge-students")
+    t = store.tables()
+    store.commit({"students": merge.merge_students(t.students, _load_plan(t).staged())})
+    return store.read("students")
+
+
+def _merge_offers_of(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from placestat.operators import merge
+    store = _store(spark, folder, f"merge-{kind}-offers")
+    t = store.tables()
+    staged = _load_plan(t).staged().filter(
+        (F.col("upload_type") == kind) & F.col("company_name").isNotNull())
+    store.commit({"placements": merge.merge_offers(t.placements, staged, t.rules)})
+    return store.read("placements")
+
+
+def merge_campus_offers(spark: SparkSession, folder: str) -> DataFrame:
+    return _merge_offers_of(spark, folder, "placements")
+
+
+def merge_khub_offers(spark: SparkSession, folder: str) -> DataFrame:
+    return _merge_offers_of(spark, folder, "khub")
+
+
+def merge_fmml(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.operators import merge
+    store = _store(spark, folder, "merge-fmml")
+    t = store.tables()
+    store.commit({"fmml_participation": merge.merge_fmml(t.fmml, _load_plan(t).staged())})
+    return store.read("fmml_participation")
+
+
+def add_khub_members(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.operators import merge
+    store = _store(spark, folder, "khub-members")
+    t = store.tables()
+    store.commit({"khub_participation": merge.add_khub_members(t.khub, _load_plan(t).staged(), t.rules)})
+    return store.read("khub_participation")
+
+
+def log_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    from datetime import datetime
+
+    from placestat.plans.ingest import append_history
+    store = _store(spark, folder, "log-uploads")
+    t = store.tables()
+    rows = _load_plan(t).history_rows()
+    store.commit({"upload_history": append_history(t["upload_history"], rows, datetime.now()),
+                  "logged_sheets": rows})
+    return store.read("logged_sheets").orderBy("upload_seq", "upload_type")
+
+
+def refresh_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from placestat.plans.ingest import summaries
+    store = _store(spark, folder, "refresh")
+    t = store.tables()
+    store.commit(summaries(t))
+    parts = [store.read(n).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
+        F.lit(n).alias("summary"), "row_count") for n in ("placement_overview", "branch_placement_summary")]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def _deleted_counts(store, before, names: list[str]) -> DataFrame:
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+    parts = []
+    for n in names:
+        old = before[n].agg(F.count(F.lit(1)).cast("long")).scalar()
+        new = store.read(n).agg(F.count(F.lit(1)).cast("long")).scalar()
+        parts.append(store.spark.range(1).select(F.lit(n).alias("table_name"),
+                                                 (old - new).cast("long").alias("deleted")))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def purge_placeholder_offers(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.operators import deletes
+    from placestat.plans.ingest import publish_with_summaries
+    store = _store(spark, folder, "purge")
+    t = store.tables()
+    kept, counts = deletes.purge_placeholder_offers(t)
+    store.commit({"purged_offers": counts})
+    publish_with_summaries(store, {"placements": kept})
+    return store.read("purged_offers").orderBy("deleted", "company_name")
+
+
+def clear_year(spark: SparkSession, folder: str, passout_year: int = 2024, kind: str = "all") -> DataFrame:
+    from placestat.operators import deletes
+    from placestat.plans.ingest import publish_with_summaries
+    store = _store(spark, folder, "clear-year")
+    t = store.tables()
+    frames = deletes.clear_year(t, passout_year, kind)
+    publish_with_summaries(store, frames)
+    return _deleted_counts(store, t, list(frames))
+
+
+def drop_cohort(spark: SparkSession, folder: str, passout_year: int = 2024) -> DataFrame:
+    from placestat.operators import deletes
+    from placestat.plans.ingest import publish_with_summaries
+    store = _store(spark, folder, "drop-cohort")
+    t = store.tables()
+    frames = deletes.drop_cohort(t, passout_year)
+    publish_with_summaries(store, frames)
+    return _deleted_counts(store, t, ["students", "placements", "fmml_participation",
+                                      "khub_participation", "upload_history", "yearly_intake"])
+
+
+def _intake_job(spark: SparkSession, folder: str, actions: tuple[str, ...], label: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from placestat.operators import intake
+    from placestat.plans.ingest import publish_with_summaries
+    store = _store(spark, folder, label)
+    t = store.tables()
+    new = intake.apply_intake_edits(t.intake, t["intake_edits"], t.rules, actions)
+    created = t.intake.select("id", "created_at")
+    table = new.join(created, "id", "left").select(
+        "id", "passout_year", "college", "branch", "total_students",
+        F.col("created_at").cast("timestamp_ntz"))
+    failures = intake.failed_intake_edits(t.intake, t["intake_edits"].filter(F.col("action").isin(*actions)),
+                                          t.rules)
+    store.commit({"intake_edit_failures": failures})
+    publish_with_summaries(store, {"yearly_intake": table})
+    return store.read("yearly_intake").select("id", "passout_year", "college", "branch", "total_students")
+
+
+def apply_intake_edits(spark: SparkSession, folder: str) -> DataFrame:
+    return _intake_job(spark, folder, ("upsert", "update", "delete"), "intake-edits")
+
+
+def merge_intake(spark: SparkSession, folder: str) -> DataFrame:
+    return _intake_job(spark, folder, ("upsert",), "intake-upserts")
+
+
+def update_intake(spark: SparkSession, folder: str) -> DataFrame:
+    return _intake_job(spark, folder, ("update",), "intake-updates")
+
+
+def delete_intake(spark: SparkSession, folder: str) -> DataFrame:
+    return _intake_job(spark, folder, ("delete",), "intake-deletes")
