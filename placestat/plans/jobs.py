@@ -439,3 +439,34 @@ def update_intake(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_intake(spark: SparkSession, folder: str) -> DataFrame:
     return _intake_job(spark, folder, ("delete",), "intake-deletes")
+
+
+# Facts, exports and entity resolution ------------------------------------------
+
+def student_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the per-student fact table and persist it for later reports."""
+    store = _store(spark, folder, "student-facts")
+    store.commit({"student_facts": _student_facts(_t(spark, folder))})
+    return store.read("student_facts")
+
+
+def export_placed_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.plans import export
+    from placestat.plans.store import new_run_root
+    return export.export_placed_by_year(_t(spark, folder), new_run_root(spark, "export-by-year"))
+
+
+def export_placed_combined(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.plans import export
+    from placestat.plans.store import new_run_root
+    return export.export_placed_combined(_t(spark, folder), new_run_root(spark, "export-combined"))
+
+
+def duplicate_student_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.operators import clusters
+    return clusters.duplicate_student_clusters(_t(spark, folder))
+
+
+def company_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.operators import clusters
+    return clusters.company_name_clusters(_t(spark, folder))
