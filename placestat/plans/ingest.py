@@ -130,9 +130,21 @@ def ingest(store: SnapshotStore, sheet_rows: DataFrame, upload_batches: DataFram
     applied = store.read("applied_uploads") if store.has("applied_uploads") else \
         spark.createDataFrame([], "upload_seq bigint")
     pending = upload_batches.join(applied, "upload_seq", "left_anti")
+    newest_applied = applied.agg(F.max("upload_seq")).collect()[0][0]
+    oldest_pending = pending.agg(F.min("upload_seq")).collect()[0][0]
+    if oldest_pending is None:
+        return log
+    t = store.tables()
+    if newest_applied is not None and oldest_pending < newest_applied:
+        # An upload arrived after a later one was applied.  Merge rules are
+        # order-sensitive, so fold every upload again from the base tables;
+        # this is exact and only happens for out-of-order arrivals.
+        t = SnapshotStore(spark, store.root + "/_unused", base=store.base, rules=rules).tables()
+        pending = pending.unionByName(upload_batches.join(applied, "upload_seq", "left_semi"))
+        log = spark.createDataFrame([], LOG_SCHEMA)
+        applied = spark.createDataFrame([], "upload_seq bigint")
     rows = sheet_rows.join(pending.select("upload_seq"), "upload_seq", "left_semi")
     plan = LoadPlan(rows, pending, rules)
-    t = store.tables()
     staged = plan.staged()
     frames = merged_tables(t, staged, loaded_at, rules)
     frames["upload_history"] = append_history(t["upload_history"], plan.history_rows(), loaded_at)

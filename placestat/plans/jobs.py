@@ -470,3 +470,20 @@ def duplicate_student_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def company_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from placestat.operators import clusters
     return clusters.company_name_clusters(_t(spark, folder))
+
+
+# Streaming ---------------------------------------------------------------------
+
+def stream_upload_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.streaming import uploads
+    return uploads.stream_upload_counts(spark, folder, _store(spark, folder, "stream-counts"))
+
+
+def stream_daily_upload_volume(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.streaming import uploads
+    return uploads.stream_daily_upload_volume(spark, folder, _store(spark, folder, "stream-days"))
+
+
+def stream_ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.streaming import uploads
+    return uploads.stream_ingest_uploads(spark, folder, _store(spark, folder, "stream-ingest"))
