@@ -80,7 +80,13 @@ def named_cells(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     # Cells are normalised before repeated copies of a row are dropped: the
     # aggregate that drops them also stops later filters from being pushed
     # back into (and re-evaluated inside) the per-cell expressions.
-    normalized = sheet_rows.select(*ROW_KEY, "sheet_name", renamed.alias("_cells")).dropDuplicates(ROW_KEY)
+    # Hash-partitioning on the row key spreads the per-cell work over the
+    # cluster (an explicit count, which adaptive execution does not shrink
+    # to a single task for small inputs) and already places copies of a row
+    # together, so dropping them needs no second shuffle.
+    parts = int(sheet_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    normalized = (sheet_rows.repartition(parts, *ROW_KEY)
+                  .select(*ROW_KEY, "sheet_name", renamed.alias("_cells")).dropDuplicates(ROW_KEY))
     return normalized.select(
         *ROW_KEY, "sheet_name",
         F.filter("_cells", lambda c, i: ~F.exists(
@@ -97,7 +103,8 @@ def _truthy(fields: Column, kinds: Column, name: str) -> Column:
     return F.coalesce(text != "", F.lit(False)) & ~F.coalesce(zero, F.lit(False))
 
 
-def normalize_sheet_rows(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def normalize_sheet_rows(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES,
+                         with_names: bool = False) -> DataFrame:
     """Raw cells to `fields` and `kinds` maps keyed by normalised column name.
 
     Aliases fill an absent or blank target (student_name from name, roll_no
@@ -111,7 +118,8 @@ def normalize_sheet_rows(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES) ->
         F.exists("_cells", lambda c: c["text"] != ""))
     fields = F.map_from_entries(F.transform("_cells", lambda c: F.struct(c["name"], c["text"])))
     kinds = F.map_from_entries(F.transform("_cells", lambda c: F.struct(c["name"], c["kind"])))
-    df = df.select(*ROW_KEY, fields.alias("fields"), kinds.alias("kinds"))
+    names = F.transform("_cells", lambda c: c["name"])
+    df = df.select(*ROW_KEY, fields.alias("fields"), kinds.alias("kinds"), names.alias("_names"))
     # Targets and sources are disjoint, so each target independently takes
     # the first filled source in order; all moves then apply in one step.
     moves = []
@@ -129,7 +137,8 @@ def normalize_sheet_rows(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES) ->
             x["target"], F.element_at(F.col(m), x["src"]))))
         return F.map_concat(rest, added)
 
-    return df.select(*ROW_KEY, moved("fields").alias("fields"), moved("kinds").alias("kinds"))
+    return df.select(*ROW_KEY, moved("fields").alias("fields"), moved("kinds").alias("kinds"),
+                     *(["_names"] if with_names else []))
 
 
 def routed_rows(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES,
@@ -146,12 +155,12 @@ def check_required_columns(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES,
                            normalized: DataFrame | None = None) -> DataFrame:
     """Per upload and routed type: required names the sheet lacks, and
     whether the whole file may load (no routed sheet lacks a name)."""
-    rows = routed_rows(sheet_rows, rules, normalized)
+    norm = normalized if normalized is not None and "_names" in normalized.columns else \
+        normalize_sheet_rows(sheet_rows, rules, with_names=True)
+    rows = routed_rows(sheet_rows, rules, norm)
     alias_src = {t: s for t, s in rules.column_aliases}
-    names = named_cells(sheet_rows, rules).select(
-        "upload_seq", "sheet_index", F.transform("_cells", lambda c: c["name"]).alias("_n"))
-    headers = names.groupBy("upload_seq", "sheet_index").agg(
-        F.array_distinct(F.flatten(F.collect_set("_n"))).alias("headers"))
+    headers = norm.groupBy("upload_seq", "sheet_index").agg(
+        F.array_distinct(F.flatten(F.collect_set("_names"))).alias("headers"))
     present = rows.select("upload_seq", "sheet_index", "upload_type").distinct().join(
         headers, ["upload_seq", "sheet_index"])
     req = F.create_map(*[x for t, cols in rules.required_columns.items()
@@ -261,11 +270,11 @@ def _text(name: str) -> Column:
 
 
 def candidate_rows(sheet_rows: DataFrame, upload_batches: DataFrame,
-                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+                   rules: Rules = DEFAULT_RULES, normalized: DataFrame | None = None) -> DataFrame:
     """Routed rows of files passing the column check, with every typed value
     a load needs and the screening disposition; the basis of quarantine and
     staging.  Built once so the later steps share one plan."""
-    norm = normalize_sheet_rows(sheet_rows, rules)
+    norm = normalized if normalized is not None else normalize_sheet_rows(sheet_rows, rules, with_names=True)
     r = routed_rows(sheet_rows, rules, norm)
     ok_files = check_required_columns(sheet_rows, rules, norm).filter("file_ok").select(
         "upload_seq").distinct()

@@ -46,7 +46,11 @@ class LoadPlan:
     def __init__(self, sheet_rows: DataFrame, upload_batches: DataFrame, rules: Rules = DEFAULT_RULES):
         self.rules = rules
         self.batches = upload_batches
-        cands = clean.candidate_rows(sheet_rows, upload_batches, rules)
+        # The normalised rows are the staging layer every later step reads
+        # (routing check, candidates); they are written once to the shared
+        # checkpoint folder instead of being recomputed per branch.
+        normalized = clean.normalize_sheet_rows(sheet_rows, rules, with_names=True).checkpoint()
+        cands = clean.candidate_rows(sheet_rows, upload_batches, rules, normalized)
         judged = cands.withColumn(
             "reasons", F.when((F.col("disposition") == "ok")
                               | ((F.col("upload_type") == "khub") & (F.col("disposition") == "no_offer")),

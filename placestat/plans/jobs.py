@@ -262,13 +262,23 @@ def screen_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows with their reasons, also kept as a quarantine table."""
+    from pyspark.sql import functions as F
+
+    from placestat.plans.ingest import LoadPlan
     rows, batches, rules = _uploads(spark, folder)
-    return clean.quarantine_invalid_rows(rows, batches, rules)
+    judged = LoadPlan(rows, batches, rules).judged
+    rejected = judged.filter(F.size("reasons") > 0).select(*clean.ROW_KEY, "upload_type", "reasons")
+    store = _store(spark, folder, "quarantine")
+    store.commit({"quarantined_rows": rejected})
+    return store.read("quarantined_rows").orderBy(*clean.ROW_KEY, "upload_type")
 
 
 def staged_upload_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.plans.ingest import LoadPlan
     rows, batches, rules = _uploads(spark, folder)
-    return clean.staged_upload_rows(rows, batches, rules)
+    staged = LoadPlan(rows, batches, rules).staged()
+    return staged.orderBy("upload_seq", clean.type_rank(staged["upload_type"]), "row_no")
 
 
 # Loads, merges and maintenance (each writes a new version under the
