@@ -280,19 +280,26 @@ def candidate_rows(sheet_rows: DataFrame, upload_batches: DataFrame,
         "upload_seq").distinct()
     r = r.join(ok_files, "upload_seq", "left_semi")
     t = F.col("upload_type")
-    roll = _roll(rules)
-    ph = _placeholder_cell(_f("company_name"), rules)
+    up = upload_batches.select("upload_seq", "passout_year")
+    # Values used by several output columns are computed once, as columns,
+    # before the typed projection (Spark keeps a non-trivial column that is
+    # read more than once as its own projection).
+    r = r.join(up, "upload_seq").select(
+        *ROW_KEY, "upload_type", "passout_year", "fields", "kinds",
+        _roll(rules).alias("_roll"), _placeholder_cell(_f("company_name"), rules).alias("_ph"))
+    roll = F.col("_roll")
     disposition = (F.when(roll.isNull(), "no_roll")
-                   .when((t == "placements") & ph, "placeholder")
-                   .when((t == "khub") & ph, "no_offer")
+                   .when((t == "placements") & F.col("_ph"), "placeholder")
+                   .when((t == "khub") & F.col("_ph"), "no_offer")
                    .otherwise("ok"))
-    up = upload_batches.select("upload_seq", "passout_year")
+    r = r.withColumn("disposition", disposition)
+    disposition = F.col("disposition")
     is_p = t == "placements"
     has_offer = t.isin("placements", "khub") & (disposition == "ok")
     name = F.when(_truthy(F.col("fields"), F.col("kinds"), "student_name"), ws_trim(_f("student_name")))
     r = with_salary(r, _f("ctc_lpa"), "_ctc")
     ctc = F.col("_ctc")
-    return r.join(up, "upload_seq").select(
+    return r.select(
         *ROW_KEY, "upload_type",
         F.col("passout_year").cast("int").alias("passout_year"),
         roll.alias("roll_no"), disposition.alias("disposition"),
