@@ -497,3 +497,20 @@ def stream_daily_upload_volume(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
     from placestat.streaming import uploads
     return uploads.stream_ingest_uploads(spark, folder, _store(spark, folder, "stream-ingest"))
+
+
+# Learned estimates ---------------------------------------------------------------
+
+def placement_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.operators import models
+    return models.placement_propensity(_t(spark, folder))
+
+
+def ctc_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.operators import models
+    return models.ctc_prediction(_t(spark, folder))
+
+
+def offer_type_from_role(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.operators import models
+    return models.offer_type_from_role(_t(spark, folder))
