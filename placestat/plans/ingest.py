@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +50,8 @@ class LoadPlan:
         # The normalised rows are the staging layer every later step reads
         # (routing check, candidates); they are written once to the shared
         # checkpoint folder instead of being recomputed per branch.
-        normalized = clean.normalize_sheet_rows(sheet_rows, rules, with_names=True).checkpoint()
+        normalized = clean.normalize_sheet_rows(sheet_rows, rules, with_names=True).persist(
+            StorageLevel.MEMORY_AND_DISK)
         cands = clean.candidate_rows(sheet_rows, upload_batches, rules, normalized)
         judged = cands.withColumn(
             "reasons", F.when((F.col("disposition") == "ok")
@@ -59,6 +61,7 @@ class LoadPlan:
         # branches) reads these rows; cutting the lineage here runs the
         # cleaning once.  checkpoint() writes to the shared checkpoint folder.
         self.judged = judged.withColumn("_accepted", _accepted()).checkpoint()
+        normalized.unpersist()
 
     def staged(self) -> DataFrame:
         return clean.staged_from(self.judged.filter("_accepted").withColumn(

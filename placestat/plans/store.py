@@ -49,10 +49,19 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.base = base
         self.rules = rules
+        self._manifest: tuple[int, dict[str, str]] | None = None
 
     # Reading ----------------------------------------------------------------
     def manifest(self) -> tuple[int, dict[str, str]]:
-        """(version, table -> path) of the newest published version."""
+        """(version, table -> path) of the newest published version.
+
+        Cached per store object; a publish through this object refreshes it.
+        """
+        if self._manifest is None:
+            self._manifest = self._read_manifest()
+        return self._manifest
+
+    def _read_manifest(self) -> tuple[int, dict[str, str]]:
         try:
             m = self.spark.read.schema("version int, table string, path string").json(
                 f"{self.root}/manifests/*")
@@ -109,6 +118,7 @@ class SnapshotStore:
         rows = [(version, name, path) for name, path in sorted(merged.items())]
         df = self.spark.createDataFrame(rows, "version int, table string, path string")
         df.coalesce(1).write.mode("errorifexists").json(f"{self.root}/manifests/v{version:06d}")
+        self._manifest = (version, merged)
         return version
 
     def commit(self, frames: dict[str, DataFrame]) -> int:
