@@ -330,7 +330,8 @@ def candidate_rows(sheet_rows: DataFrame, upload_batches: DataFrame,
     )
 
 
-def _reasons(rules: Rules) -> Column:
+def rejection_reasons(rules: Rules = DEFAULT_RULES) -> Column:
+    """Constraint breaches of a screened row, in a fixed order (empty if none)."""
     t = F.col("upload_type")
     is_p = t == "placements"
     offer = t.isin("placements", "khub") & (F.col("disposition") == "ok")
@@ -357,7 +358,7 @@ def screened(cands: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Candidate rows that screening lets through, with their reasons to reject."""
     keep = (F.col("disposition") == "ok") | ((F.col("upload_type") == "khub")
                                              & (F.col("disposition") == "no_offer"))
-    return cands.filter(keep).withColumn("reasons", _reasons(rules))
+    return cands.filter(keep).withColumn("reasons", rejection_reasons(rules))
 
 
 def quarantine_invalid_rows(sheet_rows: DataFrame, upload_batches: DataFrame,

@@ -19,15 +19,18 @@ HEADERS = [("roll_no", "Roll No"), ("name", "Name"), ("college", "College"), ("b
            ("source", "Source"), ("fmml", "FMML"), ("khub", "KHUB")]
 
 
+def _yes(c: str) -> F.Column:
+    return F.when(F.coalesce(F.col(c), F.lit(0)) > 0, "Yes").otherwise("No")
+
+
 def placed_rows(t: Tables) -> DataFrame:
     """Every offer of a registered student with programme flags Yes/No."""
     s = t.students.select("roll_no", "name", "college", "branch", "passout_year", "gender")
     flags = (member_rows(t.fmml, "_f").join(member_rows(t.khub, "_k"), "roll_no", "full"))
     j = t.placements.join(s, "roll_no").join(flags, "roll_no", "left")
-    yes = lambda c: F.when(F.coalesce(F.col(c), F.lit(0)) > 0, "Yes").otherwise("No")
     return j.select("roll_no", "name", "college", "branch", "passout_year", "gender", "company_name",
-                    "role", "offer_type", "ctc_lpa", "source", yes("_f").alias("fmml"),
-                    yes("_k").alias("khub"))
+                    "role", "offer_type", "ctc_lpa", "source", _yes("_f").alias("fmml"),
+                    _yes("_k").alias("khub"))
 
 
 def _headed(df: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ class LoadPlan:
         judged = cands.withColumn(
             "reasons", F.when((F.col("disposition") == "ok")
                               | ((F.col("upload_type") == "khub") & (F.col("disposition") == "no_offer")),
-                              clean._reasons(rules)))
+                              clean.rejection_reasons(rules)))
         # Every later step (staged rows, counts, audit rows, several merge
         # branches) reads these rows; cutting the lineage here runs the
         # cleaning once.  checkpoint() writes to the shared checkpoint folder.
