@@ -205,7 +205,9 @@ def normalize_salaries(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES,
     """Salary text of placements and KHUB rows converted to LPA (never NULL)."""
     r = routed if routed is not None else routed_rows(sheet_rows, rules)
     text = F.coalesce(_f("ctc_lpa"), F.lit(""))
-    r = r.filter(F.col("upload_type").isin("placements", "khub")).select(*ROW_KEY, text.alias("ctc_text"))
+    # A sheet routed as both placements and KHUB yields the same salary once.
+    r = r.filter(F.col("upload_type").isin("placements", "khub")).select(
+        *ROW_KEY, text.alias("ctc_text")).dropDuplicates(ROW_KEY)
     return with_salary(r, "ctc_text", "_ctc").select(
         *ROW_KEY, "ctc_text", F.col("_ctc").cast("decimal(12,2)").alias("ctc_lpa"))
 

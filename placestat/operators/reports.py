@@ -439,3 +439,18 @@ def cohort_trend(t: Tables) -> DataFrame:
     w = Window.partitionBy("branch").orderBy("passout_year")
     return j.withColumn("change", (F.col("rate") - F.lag("rate").over(w)).cast("decimal(10,2)")).orderBy(
         "branch", "passout_year")
+
+
+def ctc_by_branch_year(t: Tables) -> DataFrame:
+    """Salary spread per graduating year and branch of registered students:
+    offers, placed students, and min, median and max salary, placeholder
+    offers excluded.  Medians are exact and rounded half up."""
+    o = (t.placements.filter(~is_placeholder("company_name", t.rules))
+         .join(t.students.select("roll_no", "passout_year", "branch"), "roll_no"))
+    g = o.groupBy("passout_year", "branch").agg(
+        F.count(F.lit(1)).cast("long").alias("offers"),
+        F.count_distinct("roll_no").cast("long").alias("placed_students"),
+        F.min("ctc_lpa").cast("decimal(6,2)").alias("min_ctc"),
+        median_2dp("ctc_lpa").alias("median_ctc"),
+        F.max("ctc_lpa").cast("decimal(6,2)").alias("max_ctc"))
+    return g.orderBy("passout_year", "branch")

@@ -109,6 +109,10 @@ def cohort_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cohort_trend(_t(spark, folder))
 
 
+def ctc_by_branch_year(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ctc_by_branch_year(_t(spark, folder))
+
+
 # Views ---------------------------------------------------------------------
 
 def placement_overview_view(spark: SparkSession, folder: str) -> DataFrame:
