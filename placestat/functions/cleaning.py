@@ -73,7 +73,7 @@ def with_salary(df: DataFrame, text: str | Column, out: str) -> DataFrame:
     After removing currency marks: no number gives 0; a trailing K means
     thousands a month; 1000 or more is rupees a month; under 100 is already
     LPA; 100 to 999 is thousands a month.  Arithmetic is in doubles in the
-    same order as the spreadsheet tool, then rounded like toFixed(2).  The
+    a fixed order, then rounded like JavaScript's toFixed(2).  The
     steps are separate columns so each regex runs once per row.
     """
     clean = ws_trim(F.regexp_replace(F.upper(F.coalesce(col_(text), F.lit(""))), "₹|INR|RS\\.?", ""))

@@ -29,7 +29,7 @@ def col_(c: str | Column) -> Column:
 
 
 def ws_trim(c: str | Column) -> Column:
-    """Trim white space the way a spreadsheet front end does (tabs, NBSP ...)."""
+    """Trim all Unicode white space (tabs, no-break spaces ...), not only ' '."""
     return F.btrim(col_(c), F.lit(JS_SPACES))
 
 

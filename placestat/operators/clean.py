@@ -95,7 +95,7 @@ def named_cells(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def _truthy(fields: Column, kinds: Column, name: str) -> Column:
-    """A field the spreadsheet front end would treat as filled: present,
+    """A field that counts as filled for the load rules: present,
     not '' and not a number cell equal to 0."""
     text = F.element_at(fields, F.lit(name))
     # Only number cells are parsed, so text cells never pay for a failed cast.

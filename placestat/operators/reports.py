@@ -3,7 +3,7 @@
 Every report is a pure function from the table bundle to a DataFrame.  Most
 aggregate `student_facts` (one row per student) instead of joining raw child
 rows, so distinct-student counts need no COUNT(DISTINCT) and joins never fan
-out.  The reports that reproduce the stored application's join fan-out
+out.  The reports whose published figures count join fan-out
 (`placement_rate`, `company_summary`, `top_packages`, `fmml_detail`) compute
 those weights explicitly and also offer a `corrected` form.
 """
@@ -107,7 +107,7 @@ def placement_rate(t: Tables, corrected: bool = False) -> DataFrame:
     """Per intake year: placed students (any source), rate, salary and type counts.
 
     Students join intake rows on year, college and branch (exact text);
-    students outside every intake cell drop out.  The stored application
+    students outside every intake cell drop out.  The published figure
     sums intake after joining students and offers, so each intake total is
     counted once per joined row; `corrected=False` reproduces that weight
     (the sum over the cell's students of max(1, offers), 1 for an empty
@@ -185,7 +185,8 @@ def member_comparison(t: Tables, members: DataFrame, key: str, labels: tuple,
 def fmml_impact(t: Tables) -> DataFrame:
     """FMML members' offers against non-members' (placeholders count).
 
-    `it_offers` and `non_it_offers` count students, as the stored report does.
+    `it_offers` and `non_it_offers` count students, not offers (names kept for
+    compatibility with existing dashboards).
     """
     return member_comparison(t, t.fmml, "group_label", ("FMML", "Non-FMML"),
                              with_median=True, with_non_it=True, drop_placeholders=False)
@@ -297,7 +298,7 @@ def company_summary(t: Tables, limit: int | None = 30, corrected: bool = False,
                     drop_placeholders: bool = False) -> DataFrame:
     """Recruiters per exact company spelling and offer type.
 
-    The stored report joins each offer to every FMML and KHUB row of its
+    The published figure joins each offer to every FMML and KHUB row of its
     student, so an offer counts max(1, FMML rows) x max(1, KHUB rows) times
     in `total_offers`; `corrected=True` counts each offer once.  Students
     are first reduced to one row per (company, type, student), so a very
@@ -329,7 +330,7 @@ def company_summary(t: Tables, limit: int | None = 30, corrected: bool = False,
 def top_packages(t: Tables, limit: int = 20) -> DataFrame:
     """Highest offers of registered students, placeholders removed.
 
-    As in the stored report, an offer repeats once per combination of its
+    As in the published list, an offer repeats once per combination of its
     student's FMML and KHUB rows.  Copies share the sort key, so the top
     `limit` offers are taken first (a distributed top-k) and only they are
     repeated.
@@ -354,7 +355,7 @@ def top_packages(t: Tables, limit: int = 20) -> DataFrame:
 def fmml_detail(t: Tables, corrected: bool = False) -> DataFrame:
     """Per FMML batch and status: participants, placed members, average score.
 
-    The stored report joins each FMML row to every offer of its student, so
+    The published figure joins each FMML row to every offer of its student, so
     rows and scores weigh max(1, offers); `corrected=True` weighs each row once.
     """
     oc = t.placements.groupBy("roll_no").agg(F.count(F.lit(1)).alias("offers"))

@@ -1,4 +1,4 @@
-"""The stored summaries and named views of the placement database.
+"""The stored summaries and named views over the placement tables.
 
 Each differs from its closest report: placeholders are excluded, groups are
 keyed by a 1/0 flag, or the campus-only placed count is used.  The two

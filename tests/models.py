@@ -1,6 +1,6 @@
 """Plain-Python, one-row-at-a-time models of the load and edit rules.
 
-They follow the stored application's statement order literally and are
+They apply the documented rules one row at a time, in load order, and are
 only used to check the set-based Spark jobs on small inputs.
 """
 
