@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 
 def assign_ids(df: DataFrame, order: list[str | Column], start: Column, name: str,
-               buckets: int = 256) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """Add `name` = start + 1, start + 2, ... to every row of `df`.
 
     `order` must identify rows uniquely; it fixes the order inside a bucket.
     `start` is a scalar column (for example the largest stored id).
     """
+    if buckets is None:
+        # As many buckets as shuffle partitions (at least 256), so the
+        # numbering runs in parallel; the offsets table stays that small.
+        buckets = max(256, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     b = df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
     counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
