@@ -455,3 +455,26 @@ def ctc_by_branch_year(t: Tables) -> DataFrame:
         median_2dp("ctc_lpa").alias("median_ctc"),
         F.max("ctc_lpa").cast("decimal(6,2)").alias("max_ctc"))
     return g.orderBy("passout_year", "branch")
+
+
+def offer_source_mix(t: Tables) -> DataFrame:
+    """Per graduating year and offer source (NULL its own group): offers,
+    distinct students and median salary of registered students' offers."""
+    o = t.placements.join(t.students.select("roll_no", "passout_year"), "roll_no")
+    g = o.groupBy("passout_year", "source").agg(
+        F.count(F.lit(1)).cast("long").alias("offers"),
+        F.count_distinct("roll_no").cast("long").alias("students"),
+        median_2dp("ctc_lpa").alias("median_ctc"))
+    return g.orderBy("passout_year", F.col("source").asc_nulls_last())
+
+
+def gender_placement(t: Tables) -> DataFrame:
+    """Per graduating year and gender (NULL its own group): registered
+    students, students with any offer, and the share placed (pct, 2 places)."""
+    g = student_facts(t).join(t.students.select("roll_no", "gender"), "roll_no").groupBy(
+        "passout_year", "gender").agg(
+        F.count(F.lit(1)).cast("long").alias("registered"),
+        F.count_if(F.col("offers") > 0).cast("long").alias("placed"))
+    return g.select("passout_year", "gender", "registered", "placed",
+                    pct("placed", "registered").alias("placed_pct")).orderBy(
+        "passout_year", F.col("gender").asc_nulls_last())

@@ -113,6 +113,14 @@ def ctc_by_branch_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ctc_by_branch_year(_t(spark, folder))
 
 
+def offer_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.offer_source_mix(_t(spark, folder))
+
+
+def gender_placement(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.gender_placement(_t(spark, folder))
+
+
 # Views ---------------------------------------------------------------------
 
 def placement_overview_view(spark: SparkSession, folder: str) -> DataFrame:
