@@ -12,11 +12,12 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placestat.functions.common import ws_trim
 from placestat.operators.clean import ROW_KEY
+from placestat.operators.running import max_before
 from placestat.plans.ingest import ingest
 from placestat.plans.store import SnapshotStore
 from placestat.schemas import schema_of
@@ -97,10 +98,9 @@ def _late_flags(store: SnapshotStore):
         else:
             carried = None
         b = batch.select("upload_seq", "uploaded_at").dropDuplicates(["upload_seq"])
-        # Uploads of one batch are few (one row per file), so ordering them
-        # in one window is cheap; the carried maximum covers older batches.
-        w = Window.orderBy("upload_seq").rowsBetween(Window.unboundedPreceding, -1)
-        b = b.withColumn("_before", F.max("uploaded_at").over(w))
+        # The running maximum inside the batch is computed range by range;
+        # the carried maximum covers older batches.
+        b = max_before(b, "upload_seq", "uploaded_at", "_before")
         if carried is not None:
             b = b.withColumn("_before", F.greatest(F.col("_before"), carried.scalar()))
         flags = b.select("upload_seq", F.to_date("uploaded_at").alias("day"),
