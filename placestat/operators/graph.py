@@ -1,16 +1,18 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts with its own
-id, repeatedly takes the smallest label among its neighbours and then the
-label of its label.  Each round is two joins and a group-by; rounds repeat
-until no label changes, so chains of any length converge (pointer jumping
-roughly halves the distance each round).  Labels are checkpointed to the
-shared checkpoint folder every round, so lineage stays short and a lost
-executor recomputes one round only.
+Alternating star contraction (Kiveris et al., "Connected Components in
+MapReduce and Beyond").  A large-star step links every larger neighbour of a
+node to the smallest node it sees; a small-star step does the same for the
+smaller neighbours.  Distances shrink by a constant factor each time, so a
+chain of any length converges in few rounds, and edges never outnumber those
+at the start.  The steps repeat until they change nothing; there is no limit
+on rounds.
 
 Groups are linked through hub nodes (a shared phone number, a name key)
 rather than by emitting every pair inside a group, so a group with a third
-of all rows costs edges linear in its size.
+of all rows costs edges linear in its size.  A hub's smallest neighbour is
+found by a pre-aggregated group-by, and the join that hands it back can be
+split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -19,29 +21,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, label) where label is the smallest node id of the node's component.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each neighbour that is larger than the node to the node's smallest neighbour."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+    return both.filter("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
 
-    `edges` has string columns src and dst.  Raises if the labels have not
-    converged after `max_rounds` rounds instead of returning partial labels.
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    passed = edges.join(least, "src").filter("dst > low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return passed.unionByName(least.withColumnRenamed("low", "dst")).distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Number of edges and an order-free digest of them."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")),
+                           F.sum(F.xxhash64("dst", "src").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) where label is the smallest node of the node's component.
+
+    `edges` has columns src and dst of one orderable type.  A node that only
+    links to itself is its own component; edges with a null end are ignored.
     """
-    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    e = e.checkpoint()
-    labels = e.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        neigh = e.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst") \
-                 .groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
-        step = labels.join(neigh, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
-        jumped = step.alias("a").join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")),
-                                      "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    given = edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    given = given.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    stars = given.filter("src != dst")
+    before = None
+    while (state := _state(stars)) != before:
+        before = state
+        stars = _small_star(_large_star(stars)).checkpoint()
+    roots = stars.select(F.col("dst").alias("node")).distinct()
+    alone = given.filter("src = dst").select(F.col("src").alias("node"))
+    own = roots.unionByName(alone.join(stars, alone.node == stars.src, "left_anti")).distinct()
+    return stars.select(F.col("src").alias("node"), F.col("dst").alias("label")).unionByName(
+        own.select("node", F.col("node").alias("label")))
