@@ -12,6 +12,7 @@ from placestat.llm.columns import in_part
 from placestat.llm.language import identify_languages
 from placestat.llm.licences import scan_licences
 from placestat.llm.page_text import extract_text
+from placestat.llm.simhash import near_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +53,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = table(spark, folder, "pages")
     return extract_text(pages, keep=["url"]).select("page_id", "url", "text", "n_chars")
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and the smallest id among its near copies."""
+    found = near_duplicates(table(spark, folder, "documents"), shingle=4, distance=4)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
+                        F.col("component").alias("component_id"))
