@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from placestat.llm.bpe import encode_texts, read_vocabulary
 from placestat.llm.columns import in_part
+from placestat.llm.decontaminate import find_benchmark
 from placestat.llm.language import identify_languages
 from placestat.llm.licences import scan_licences
 from placestat.llm.page_text import extract_text
 from placestat.llm.simhash import near_duplicates
+from placestat.llm.toxicity import score_toxicity
+from placestat.llm.urls import Rule, judge_urls
+from placestat.llm.vectors import near_vectors
+
+URL_RULES = (Rule("org", "/", True), Rule("example.org", "/es/", False), Rule("example.org", "/en/1", False),
+             Rule("com", "/fr/", True), Rule("com", "/de/", False))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +67,30 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     found = near_duplicates(table(spark, folder, "documents"), shingle=4, distance=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from labelled documents whose crc32 leaves 0 or 2 modulo 3."""
+    docs = table(spark, folder, "documents")
+    held_out = in_part("doc_id", 3, 1)
+    labels = table(spark, folder, "labels").filter(~held_out).select("doc_id", "toxic")
+    found = score_toxicity(docs, docs.select("doc_id", "text", "lang").join(labels, "doc_id"))
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least four fifths of a benchmark item, with the item and its coverage."""
+    found = find_benchmark(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "item_id", "coverage", "n_words")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each web page, by URL_RULES and by the company its host keeps."""
+    return judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies among all embeddings: links, component and whether the vector stays."""
+    found = near_vectors(table(spark, folder, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
+                        (F.col("vec_id") == F.col("component")).alias("kept"))
