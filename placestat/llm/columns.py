@@ -8,11 +8,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placestat.plans.store import new_run_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PIECE = 1 << 20  # bytes of text that one numpy pass works on
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -22,15 +23,20 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """`df` written as Parquet under the shared checkpoint folder and read back.
 
     Cuts the lineage: a lost executor reads the files instead of computing
-    the plan again.  Sets a checkpoint folder only on a local session that
-    has none.
+    the plan again.  Shuffle files go once the table is written.  Sets a
+    checkpoint folder only on a local session that has none.
     """
     spark = df.sparkSession
     if (not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir()
             and spark.sparkContext.master.split("[")[0] == "local"):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="placestat-"))
     path = new_run_root(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

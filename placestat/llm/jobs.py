@@ -13,6 +13,7 @@ from placestat.llm.decontaminate import find_benchmark
 from placestat.llm.language import identify_languages
 from placestat.llm.licences import scan_licences
 from placestat.llm.page_text import extract_text
+from placestat.llm.repeats import remove_repeats
 from placestat.llm.simhash import near_duplicates
 from placestat.llm.toxicity import score_toxicity
 from placestat.llm.urls import Rule, judge_urls
@@ -94,3 +95,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     found = near_vectors(table(spark, folder, "embeddings"))
     return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
                         (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier document has too."""
+    return remove_repeats(table(spark, folder, "documents"), size=50, keep_text=False)

@@ -8,7 +8,7 @@ the same trigrams, so a text is read once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -162,8 +162,8 @@ def fit_languages(texts: list[str], langs: list[str], families: dict[str, tuple[
 
 def identify_languages(docs: DataFrame, train: DataFrame, key: str = "doc_id", text: str = "text",
                        lang: str = "lang", per_language: int = 500, at_most: int = 6000,
-                       max_chars: int = 20_000) -> DataFrame:
-    """(key, lang_pred, score) of every row of `docs`.
+                       max_chars: int = 20_000, keep: Sequence[str] = ()) -> DataFrame:
+    """(key, columns to keep, lang_pred, score) of every row of `docs`.
 
     `train` has key, text and lang; the fit uses about `per_language` of its
     texts per language, none longer than `max_chars`, `at_most` in all.  A
@@ -174,15 +174,16 @@ def identify_languages(docs: DataFrame, train: DataFrame, key: str = "doc_id", t
     rows = labelled_sample(usable.select(key, text, lang), lang, key, per_language, at_most).toArrow()
     texts, langs = rows[text].to_pylist(), rows[lang].to_pylist()
     model = fit_languages(texts, langs) if texts else None
-    kind = docs.schema[key].dataType.simpleString()
+    held = [key, *keep]
+    kinds = ", ".join(f"c{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(held))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(1)
+            column = batch.column(0)
             names, scores = model.predict(column) if model else ([UNKNOWN] * len(column), np.zeros(len(column)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)],
-                                             names=["key", "lang_pred", "score"])
-
-    return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInArrow(predict, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key))
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(names, pa.string()), pa.array(scores)],
+                                             names=[*batch.schema.names[1:], "lang_pred", "score"])
 
+    found = docs.select(F.col(text).alias("text"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(held)])
+    return found.mapInArrow(predict, f"{kinds}, lang_pred string, score double").select(
+        *[F.col(f"c{i}").alias(c) for i, c in enumerate(held)], "lang_pred", "score")
