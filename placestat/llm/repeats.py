@@ -7,8 +7,8 @@ with a smaller key.  Most strings occur once, so the work is narrowed first:
    that follow one another mostly share it, so a text has few such marks.
    Marks that occur in one text only are dropped.
 2. The stretches under the other marks go to the task that owns the mark.
-   Equal stretches are settled at once: all but the first text's go.  The
-   rest are suffix-sorted.  Two suffixes are compared by their longest common
+   Equal stretches are settled at once: all but the first text's go.  In the
+   rest, strings whose hash occurs twice are suffix-sorted.  Two suffixes are compared by their longest common
    extension, found by binary search over prefix polynomial hashes, so a
    comparison takes logarithmic time in the merge sort.  Neighbours that
    agree in `size` bytes, checked byte by byte, are the same string.
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from placestat.llm.columns import PIECE, materialize, mixed, prefix_sums, range_hash, text_bytes
 
-GRAM = 20
+GRAM = 28
 GROUP_BYTES = 4 << 20
 
 
@@ -168,6 +168,14 @@ def repeated_strings(data: np.ndarray, start: np.ndarray, count: np.ndarray, mar
     places = spread_out(start[used], count[used])
     owner = np.repeat(used, count[used])
     sums = prefix_sums(data)
+    # A string whose hash no other has is unique; only the others need sorting.
+    whole = range_hash(sums, places, places + size)
+    alike = np.argsort(whole)
+    twin = whole[alike[1:]] == whole[alike[:-1]]
+    kept = np.sort(alike[np.append(twin, False) | np.append(False, twin)])
+    places, owner = places[kept], owner[kept]
+    if not len(places):
+        return places, places, places
     back = np.argsort(places)
     ranked = suffix_sort(data, sums, places, size)
     owner_of = owner[back[np.searchsorted(places[back], ranked)]]
