@@ -146,11 +146,11 @@ def approx_ctc_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
         for i, name in enumerate(("p10", "p25", "p50", "p75", "p90"))]).orderBy("passout_year")
 
 
-def approx_distinct_companies(t: Tables, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_companies(t: Tables, lg_config_k: int = 14) -> DataFrame:
     """Per year and branch: offers and an HLL estimate of distinct companies.
 
     The DataSketches HLL sketch keeps exact coupon lists for small groups
-    and about 1.6% relative error at lgK=12 for large ones; sketches merge,
+    and about 0.8% relative error at lgK=14 for large ones; sketches merge,
     so the same aggregate can be rolled up across days or partitions.
     """
     o = _located_offers(t)

@@ -179,6 +179,35 @@ def check_required_columns(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES,
         "upload_seq", "upload_type", "missing", (~F.col("_bad")).alias("file_ok"))
 
 
+def rejected_files(sheet_rows: DataFrame, upload_batches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each routed sheet that lacks required columns: those missing and those present.
+
+    A column known by an alias is listed under its target's name unless the
+    sheet has the target too.
+    """
+    norm = normalize_sheet_rows(sheet_rows, rules, with_names=True)
+    lacking = check_required_columns(sheet_rows, rules, norm).filter(F.size("missing") > 0)
+    sheets = routed_rows(sheet_rows, rules, norm).select("upload_seq", "sheet_index", "upload_type").distinct()
+    names = norm.groupBy("upload_seq", "sheet_index").agg(F.array_distinct(F.flatten(F.collect_set("_names"))).alias("h"))
+    titles = sheet_rows.groupBy("upload_seq", "sheet_index").agg(F.min("sheet_name").alias("sheet_name"))
+    has = lambda name: F.array_contains("h", name)
+
+    def shown(x: Column) -> Column:
+        out = x
+        for target, sources in rules.column_aliases:
+            for i, source in enumerate(sources):
+                taken = has(target)
+                for earlier in sources[:i]:
+                    taken = taken | has(earlier)
+                out = F.when((x == source) & ~taken, target).otherwise(out)
+        return out
+
+    return (lacking.join(sheets, ["upload_seq", "upload_type"]).join(names, ["upload_seq", "sheet_index"])
+            .join(titles, ["upload_seq", "sheet_index"]).join(upload_batches.select("upload_seq", "file_name", "passout_year"), "upload_seq", "left")
+            .select("upload_seq", "file_name", F.col("passout_year").cast("int").alias("passout_year"), "upload_type", "sheet_name",
+                    "missing", F.array_sort(F.array_distinct(F.transform("h", shown))).alias("present")))
+
+
 # Standardising values ---------------------------------------------------------
 
 def _f(name: str) -> Column:
@@ -273,21 +302,20 @@ def _text(name: str) -> Column:
 
 def candidate_rows(sheet_rows: DataFrame, upload_batches: DataFrame,
                    rules: Rules = DEFAULT_RULES, normalized: DataFrame | None = None) -> DataFrame:
-    """Routed rows of files passing the column check, with every typed value
-    a load needs and the screening disposition; the basis of quarantine and
-    staging.  Built once so the later steps share one plan."""
+    """Routed rows with every typed value a load needs, the screening
+    disposition and whether their file passes the column check (`file_ok`);
+    the basis of quarantine and staging.  Rows whose upload is not in
+    `upload_batches` have no graduating year and cannot be staged."""
     norm = normalized if normalized is not None else normalize_sheet_rows(sheet_rows, rules, with_names=True)
     r = routed_rows(sheet_rows, rules, norm)
-    ok_files = check_required_columns(sheet_rows, rules, norm).filter("file_ok").select(
-        "upload_seq").distinct()
-    r = r.join(ok_files, "upload_seq", "left_semi")
+    r = r.join(check_required_columns(sheet_rows, rules, norm).select("upload_seq", "file_ok").distinct(), "upload_seq")
     t = F.col("upload_type")
     up = upload_batches.select("upload_seq", "passout_year")
     # Values used by several output columns are computed once, as columns,
     # before the typed projection (Spark keeps a non-trivial column that is
     # read more than once as its own projection).
-    r = r.join(up, "upload_seq").select(
-        *ROW_KEY, "upload_type", "passout_year", "fields", "kinds",
+    r = r.join(up, "upload_seq", "left").select(
+        *ROW_KEY, "upload_type", "passout_year", "file_ok", "fields", "kinds",
         _roll(rules).alias("_roll"), _placeholder_cell(_f("company_name"), rules).alias("_ph"))
     roll = F.col("_roll")
     disposition = (F.when(roll.isNull(), "no_roll")
@@ -302,7 +330,7 @@ def candidate_rows(sheet_rows: DataFrame, upload_batches: DataFrame,
     r = with_salary(r, _f("ctc_lpa"), "_ctc")
     ctc = F.col("_ctc")
     return r.select(
-        *ROW_KEY, "upload_type",
+        *ROW_KEY, "upload_type", (F.col("file_ok") & F.col("passout_year").isNotNull()).alias("file_ok"),
         F.col("passout_year").cast("int").alias("passout_year"),
         roll.alias("roll_no"), disposition.alias("disposition"),
         F.coalesce(F.when(name != "", name), F.lit("Unknown")).alias("name"),
@@ -379,8 +407,8 @@ STAGED_COLUMNS = ["upload_seq", "sheet_index", "row_no", "upload_type", "passout
 
 
 def staged_from(scr: DataFrame) -> DataFrame:
-    """Typed staged rows from screened rows without reasons to reject."""
-    return scr.filter(F.size("reasons") == 0).select(
+    """Typed staged rows from screened rows of accepted files without reasons to reject."""
+    return scr.filter(F.col("file_ok") & (F.size("reasons") == 0)).select(
         *ROW_KEY, "upload_type", "passout_year", "roll_no", "name", "college", "branch", "gender",
         F.col("tenth_num").cast("decimal(5,2)").alias("tenth_pct"),
         F.col("twelfth_num").cast("decimal(5,2)").alias("twelfth_pct"),

@@ -3,7 +3,8 @@
 The load reads every upload not yet applied, cleans and screens its rows,
 folds the accepted rows into students, offers, FMML and KHUB tables, appends
 one audit row per loaded sheet, refreshes the two stored summaries and
-publishes everything in one manifest.  The per-sheet counts of every applied
+publishes everything in one manifest, with the rows and files it rejected
+and why.  The per-sheet counts of every applied
 upload are kept in a `load_log` table of the same version, so a restart
 skips uploads already applied and still reports all of them.
 """
@@ -60,7 +61,9 @@ class LoadPlan:
         # Every later step (staged rows, counts, audit rows, several merge
         # branches) reads these rows; cutting the lineage here runs the
         # cleaning once.  checkpoint() writes to the shared checkpoint folder.
-        self.judged = judged.withColumn("_accepted", _accepted()).checkpoint()
+        every = judged.withColumn("_accepted", _accepted()).checkpoint()
+        self.rejected = every.filter(F.size("reasons") > 0).select(*clean.ROW_KEY, "upload_type", "reasons")
+        self.judged = every.filter("file_ok")
         normalized.unpersist()
 
     def staged(self) -> DataFrame:
@@ -136,7 +139,8 @@ def ingest(store: SnapshotStore, sheet_rows: DataFrame, upload_batches: DataFram
     log = store.read("load_log") if store.has("load_log") else spark.createDataFrame([], LOG_SCHEMA)
     applied = store.read("applied_uploads") if store.has("applied_uploads") else \
         spark.createDataFrame([], "upload_seq bigint")
-    pending = upload_batches.join(applied, "upload_seq", "left_anti")
+    # An upload whose rows have not arrived yet stays pending.
+    pending = upload_batches.join(applied, "upload_seq", "left_anti").join(sheet_rows, "upload_seq", "left_semi")
     newest_applied = applied.agg(F.max("upload_seq")).collect()[0][0]
     oldest_pending = pending.agg(F.min("upload_seq")).collect()[0][0]
     if oldest_pending is None:
@@ -150,6 +154,8 @@ def ingest(store: SnapshotStore, sheet_rows: DataFrame, upload_batches: DataFram
         pending = pending.unionByName(upload_batches.join(applied, "upload_seq", "left_semi"))
         log = spark.createDataFrame([], LOG_SCHEMA)
         applied = spark.createDataFrame([], "upload_seq bigint")
+    reports = {name: store.read(name) for name in ("quarantined_rows", "rejected_files")
+               if store.has(name) and not log.isEmpty()}
     rows = sheet_rows.join(pending.select("upload_seq"), "upload_seq", "left_semi")
     plan = LoadPlan(rows, pending, rules)
     staged = plan.staged()
@@ -157,5 +163,7 @@ def ingest(store: SnapshotStore, sheet_rows: DataFrame, upload_batches: DataFram
     frames["upload_history"] = append_history(t["upload_history"], plan.history_rows(), loaded_at)
     frames["load_log"] = log.unionByName(plan.counts())
     frames["applied_uploads"] = applied.unionByName(pending.select("upload_seq"))
+    for name, new in (("quarantined_rows", plan.rejected), ("rejected_files", clean.rejected_files(rows, pending, rules))):
+        frames[name] = reports[name].unionByName(new) if name in reports else new
     publish_with_summaries(store, frames)
     return store.read("load_log")

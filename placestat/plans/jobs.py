@@ -275,17 +275,20 @@ def screen_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected rows with their reasons, also kept as a quarantine table."""
-    from pyspark.sql import functions as F
-
     from placestat.plans.ingest import LoadPlan
     rows, batches, rules = _uploads(spark, folder)
-    judged = LoadPlan(rows, batches, rules).judged
-    rejected = judged.filter(F.size("reasons") > 0).select(*clean.ROW_KEY, "upload_type", "reasons")
+    rejected = LoadPlan(rows, batches, rules).rejected
     store = _store(spark, folder, "quarantine")
     store.commit({"quarantined_rows": rejected})
     return store.read("quarantined_rows").orderBy(*clean.ROW_KEY, "upload_type")
 
 
+def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that a load turns away, with the columns that each sheet lacks and has."""
+    rows, batches, rules = _uploads(spark, folder)
+    return clean.rejected_files(rows, batches, rules)
+
+
 def staged_upload_rows(spark: SparkSession, folder: str) -> DataFrame:
     from placestat.plans.ingest import LoadPlan
     rows, batches, rules = _uploads(spark, folder)

@@ -8,8 +8,11 @@ a failed or stopped job leaves the previous state readable and readers
 never see a mix of versions.  One writer per store is assumed.
 
 Layout under `root`:
-    data/<version>/<table>/      Parquet files of the tables changed there
-    manifests/<version>/         one JSON record per table: table -> path
+    data/<version>-<attempt>/<table>/    Parquet files of the tables changed there
+    manifests/<version>-<attempt>/       one JSON record per table: table -> path
+
+Every attempt writes to folders of its own, so what a stopped job left
+behind is never in the way of the next one.
 """
 
 from __future__ import annotations
@@ -104,9 +107,9 @@ class SnapshotStore:
     # Writing ------------------------------------------------------------------
     def stage(self, version: int, frames: dict[str, DataFrame]) -> dict[str, str]:
         """Write tables of a version that is not published yet."""
-        out = {}
+        out, attempt = {}, uuid.uuid4().hex[:8]
         for name, df in frames.items():
-            path = f"{self.root}/data/v{version:06d}/{name}"
+            path = f"{self.root}/data/v{version:06d}-{attempt}/{name}"
             df.write.mode("errorifexists").parquet(path)
             out[name] = path
         return out
@@ -117,7 +120,8 @@ class SnapshotStore:
         merged = {**paths, **written}
         rows = [(version, name, path) for name, path in sorted(merged.items())]
         df = self.spark.createDataFrame(rows, "version int, table string, path string")
-        df.coalesce(1).write.mode("errorifexists").json(f"{self.root}/manifests/v{version:06d}")
+        df.coalesce(1).write.mode("errorifexists").json(
+            f"{self.root}/manifests/v{version:06d}-{uuid.uuid4().hex[:8]}")
         self._manifest = (version, merged)
         return version
 

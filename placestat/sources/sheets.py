@@ -42,7 +42,7 @@ def _number_text(v: str) -> str:
         f = float(v)
     except ValueError:
         return v
-    return str(int(f)) if f.is_integer() and abs(f) < 1e15 else repr(f)
+    return str(int(f)) if f.is_integer() else repr(f)
 
 
 def _xlsx_sheets(data: bytes):
@@ -92,7 +92,7 @@ def _sheet_rows(name: str, sheets) -> list[dict]:
             continue
         header_no = min(rows)
         header = rows[header_no]
-        width = max(header) + 1 if header else 0
+        width = max((max(cells) + 1 for cells in rows.values() if cells), default=0)
         names = []
         for j in range(width):
             h = header.get(j, ("", "text"))[0]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from placestat.config import DEFAULT_RULES, Rules
@@ -60,14 +61,13 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, path: str, names=None, rules: Rules = DEFAULT_RULES) -> Tables:
-    """Lazily scan the stored tables under `path` (all known ones by default)."""
-    import os
-
+    """Lazily scan the stored tables under `path`; by default all known ones that Spark finds there."""
     wanted = list(names) if names is not None else list(SCHEMAS)
     frames = {}
     for name in wanted:
-        full = f"{path.rstrip('/')}/{name}.parquet"
-        if names is None and "://" not in full and not os.path.exists(full):
-            continue
-        frames[name] = read_table(spark, path, name)
+        try:
+            frames[name] = read_table(spark, path, name)
+        except AnalysisException as e:
+            if names is not None or e.getCondition() != "PATH_NOT_FOUND":
+                raise
     return Tables(spark, frames, rules)
