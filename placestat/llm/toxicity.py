@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placestat.llm.columns import (folded, labelled_sample, mixed, per_row, pieces, prefix_sums, range_hash, text_bytes,
-                                   words)
+from placestat.llm.columns import (PIECE, folded, labelled_sample, mixed, per_row, pieces, prefix_sums, range_hash,
+                                   text_bytes, words)
 
 BITS = 17  # log2 of the buckets that features are hashed into
 BEGINNINGS = (4, 5)  # bytes of a word's beginnings
@@ -150,7 +150,9 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, langs: list[str], rounds:
     Texts kept from training count five times in the calibration.
     """
     data, offsets = text_bytes(pa.array(texts, pa.string()))
-    features, bounds = word_features(data, offsets)
+    found = [word_features(part, at) for _, part, at in pieces(data, offsets, size=int(max(PIECE, np.diff(offsets).max())))]
+    features = np.concatenate([f for f, _ in found])
+    bounds = np.append(0, np.cumsum(np.concatenate([np.diff(b) for _, b in found])))
     y, n = np.asarray(toxic, np.float32), len(texts)
     draw = np.random.default_rng(11)
     order = draw.permutation(n)
