@@ -85,47 +85,69 @@ def same_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, n: np.ndarray) ->
 
 def common_extension(sums: np.ndarray, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """Length of the longest common prefix of the suffixes at a and b, up to `size`."""
+    out = np.full(len(a), size, np.int64)
+    differ = np.flatnonzero(range_hash(sums, a, a + size) != range_hash(sums, b, b + size))
+    a, b = a[differ], b[differ]
     low, step = np.zeros(len(a), np.int64), 1 << (size.bit_length() - 1)
     while step:
         longer = low + step
-        fits = longer <= size
+        fits = longer < size
         longer = np.where(fits, longer, low)
         equal = fits & (range_hash(sums, a + low, a + longer) == range_hash(sums, b + low, b + longer))
         low = np.where(equal, longer, low)
         step >>= 1
-    return low
+    out[differ] = low
+    return out
+
+
+def leading_bytes(data: np.ndarray, starts: np.ndarray, low: int, high: int) -> np.ndarray:
+    """Bytes low..high (eight at most) after each start, as a number that sorts like them."""
+    out = np.zeros(len(starts), np.uint64)
+    for i in range(low, high):
+        out = out << np.uint64(8) | data[starts + i]
+    return out
 
 
-def suffix_sort(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """`starts` in the order of their suffixes' first `size` bytes, equal ones in the order given.
+def suffix_sort(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, mark: np.ndarray, size: int) -> np.ndarray:
+    """Positions in `starts`, by mark and then by the first `size` bytes of their suffixes.
 
-    Bottom-up merge sort: an element's place in a merged run is its own place
-    plus its rank in the other run, found by binary search for all at once.
+    Suffixes are dealt by mark and their first 16 bytes; a bottom-up merge
+    sort orders those that agree so far.  An element's place in a merged run
+    is its own place plus its rank in the other run, found by binary search
+    for all at once.
     """
-    order, n, width = starts.copy(), len(starts), 1
-    place = np.arange(n)
-    while width < n:
-        base = place // (2 * width) * 2 * width
+    n = len(starts)
+    heads = [leading_bytes(data, starts, low, min(low + 8, size)) for low in range(0, min(size, 16), 8)]
+    order = np.lexsort((*heads[::-1], mark))
+    new = np.ones(n, bool)
+    new[1:] = np.any([x[order[1:]] != x[order[:-1]] for x in (mark, *heads)], axis=0)
+    edges = np.append(np.flatnonzero(new), n)
+    begin, end = np.repeat(edges[:-1], np.diff(edges)), np.repeat(edges[1:], np.diff(edges))
+    place, width = np.arange(n), 1
+    while True:
+        kept = end - begin > width
+        place, begin, end = place[kept], begin[kept], end[kept]
+        if not len(place):
+            return order
+        base = begin + (place - begin) // (2 * width) * 2 * width
         left = place - base < width
-        low = np.where(left, np.minimum(base + width, n), base)
-        high = np.where(left, np.minimum(base + 2 * width, n), base + width)
+        low = np.where(left, np.minimum(base + width, end), base)
+        high = np.where(left, np.minimum(base + 2 * width, end), base + width)
         first = low.copy()
         open_ = np.flatnonzero(low < high)
         while len(open_):
             middle = (low[open_] + high[open_]) // 2
-            own, other = order[open_], order[middle]
+            own, other = starts[order[place[open_]]], starts[order[middle]]
             same = common_extension(sums, own, other, size)
             at = np.minimum(same, size - 1)
-            x, y = data[own + at], data[other + at]
             # Equal strings keep their order: those of the left run come first.
-            before = np.where(same >= size, ~left[open_], y < x)
+            before = np.where(same >= size, ~left[open_], data[other + at] < data[own + at])
             low[open_] = np.where(before, middle + 1, low[open_])
             high[open_] = np.where(before, high[open_], middle)
             open_ = open_[low[open_] < high[open_]]
-        merged = np.empty_like(order)
-        merged[np.where(left, place, place - width) + low - first] = order
+        merged = order.copy()
+        merged[np.where(left, place, place - width) + low - first] = order[place]
         order, width = merged, 2 * width
-    return order
 
 
 def settle(data: np.ndarray, start: np.ndarray, count: np.ndarray, mark: np.ndarray, key: np.ndarray,
@@ -176,9 +198,8 @@ def repeated_strings(data: np.ndarray, start: np.ndarray, count: np.ndarray, mar
     places, owner = places[kept], owner[kept]
     if not len(places):
         return places, places, places
-    back = np.argsort(places)
-    ranked = suffix_sort(data, sums, places, size)
-    owner_of = owner[back[np.searchsorted(places[back], ranked)]]
+    order = suffix_sort(data, sums, places, mark[owner], size)
+    ranked, owner_of = places[order], owner[order]
     equal = common_extension(sums, ranked[1:], ranked[:-1], size) >= size
     equal[equal] = same_bytes(data, ranked[1:][equal], ranked[:-1][equal], np.full(equal.sum(), size))
     edges = np.flatnonzero(np.append(True, ~equal))
