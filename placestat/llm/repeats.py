@@ -7,12 +7,15 @@ with a smaller key.  Most strings occur once, so the work is narrowed first:
    that follow one another mostly share it, so a text has few such marks.
    Marks that occur in one text only are dropped.
 2. The stretches under the other marks go to the task that owns the mark.
-   Equal stretches are settled at once: all but the first text's go.  In the
-   rest, strings whose hash occurs twice are suffix-sorted.  Two suffixes are compared by their longest common
-   extension, found by binary search over prefix polynomial hashes, so a
-   comparison takes logarithmic time in the merge sort.  Neighbours that
-   agree in `size` bytes, checked byte by byte, are the same string.
-3. The spans found return to their texts.
+   Strings under a mark of very many texts go by their own hash instead, so
+   the surroundings of a common passage spread over all tasks.
+3. Equal stretches are settled at once: all but the first text's go.  In the
+   rest, strings whose hash occurs twice are suffix-sorted.  Two suffixes are
+   compared by their longest common extension, found by binary search over
+   prefix polynomial hashes, so a comparison takes logarithmic time in the
+   merge sort.  Neighbours that agree in `size` bytes, checked byte by byte,
+   are the same string.
+4. The spans found return to their texts.
 
 Texts travel in groups of bounded size and marks in packed arrays.  A mark or
 a stretch leaves a group once, however many texts of it hold it.
@@ -32,6 +35,7 @@ from placestat.llm.columns import PIECE, materialize, mixed, prefix_sums, range_
 
 GRAM = 28
 GROUP_BYTES = 4 << 20
+COMMON = 4096  # texts that may share a mark before its strings are dealt out one by one
 
 
 def marks(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
@@ -111,45 +115,68 @@ def leading_bytes(data: np.ndarray, starts: np.ndarray, low: int, high: int) ->
 def suffix_sort(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, mark: np.ndarray, size: int) -> np.ndarray:
     """Positions in `starts`, by mark and then by the first `size` bytes of their suffixes.
 
-    Suffixes are dealt by mark and their first 16 bytes; a bottom-up merge
-    sort orders those that agree so far.  An element's place in a merged run
-    is its own place plus its rank in the other run, found by binary search
-    for all at once.
+    Suffixes are dealt by mark and their first 16 bytes, those with the same
+    hash side by side; a bottom-up merge sort orders those that agree so far,
+    leaving out runs that follow each other in order.  An element's place in a
+    merged run is its own place plus its rank in the other run, found by
+    binary search for all at once.
     """
+    def after(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether the suffix at a comes after the one at b, and whether they are equal."""
+        same = common_extension(sums, a, b, size)
+        at = np.minimum(same, size - 1)
+        return data[a + at] > data[b + at], same >= size
+
     n = len(starts)
     heads = [leading_bytes(data, starts, low, min(low + 8, size)) for low in range(0, min(size, 16), 8)]
-    order = np.lexsort((*heads[::-1], mark))
+    order = np.lexsort((range_hash(sums, starts, starts + size), *heads[::-1], mark))
     new = np.ones(n, bool)
     new[1:] = np.any([x[order[1:]] != x[order[:-1]] for x in (mark, *heads)], axis=0)
     edges = np.append(np.flatnonzero(new), n)
     begin, end = np.repeat(edges[:-1], np.diff(edges)), np.repeat(edges[1:], np.diff(edges))
-    place, width = np.arange(n), 1
+    inner = np.flatnonzero(~new)
+    falls = np.zeros(n, bool)
+    falls[begin[inner[after(starts[order[inner - 1]], starts[order[inner]])[0]]]] = True
+    place, width = np.flatnonzero(falls[begin]), 1
+    begin, end = begin[place], end[place]
     while True:
         kept = end - begin > width
         place, begin, end = place[kept], begin[kept], end[kept]
         if not len(place):
             return order
         base = begin + (place - begin) // (2 * width) * 2 * width
-        left = place - base < width
-        low = np.where(left, np.minimum(base + width, end), base)
-        high = np.where(left, np.minimum(base + 2 * width, end), base + width)
+        seam = place[place == base + width]
+        falls[:] = False
+        falls[seam[after(starts[order[seam - 1]], starts[order[seam]])[0]] - width] = True
+        moving = falls[base]
+        at, base, stop = place[moving], base[moving], end[moving]
+        left = at - base < width
+        low = np.where(left, np.minimum(base + width, stop), base)
+        high = np.where(left, np.minimum(base + 2 * width, stop), base + width)
         first = low.copy()
         open_ = np.flatnonzero(low < high)
         while len(open_):
             middle = (low[open_] + high[open_]) // 2
-            own, other = starts[order[place[open_]]], starts[order[middle]]
-            same = common_extension(sums, own, other, size)
-            at = np.minimum(same, size - 1)
+            later, equal = after(starts[order[at[open_]]], starts[order[middle]])
             # Equal strings keep their order: those of the left run come first.
-            before = np.where(same >= size, ~left[open_], data[other + at] < data[own + at])
+            before = np.where(equal, ~left[open_], later)
             low[open_] = np.where(before, middle + 1, low[open_])
             high[open_] = np.where(before, high[open_], middle)
             open_ = open_[low[open_] < high[open_]]
         merged = order.copy()
-        merged[np.where(left, place, place - width) + low - first] = order[place]
+        merged[np.where(left, at, at - width) + low - first] = order[at]
         order, width = merged, 2 * width
 
 
+def by_string(data: np.ndarray, row: np.ndarray, start: np.ndarray, count: np.ndarray, mark: np.ndarray,
+              common: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """(row, start, count, mark) with the runs chosen by `common` as single strings, each marked by its own hash."""
+    single = spread_out(start[common], count[common])
+    own = mixed(range_hash(prefix_sums(data), single, single + size))
+    return (np.append(row[~common], np.repeat(row[common], count[common])), np.append(start[~common], single),
+            np.append(count[~common], np.ones(len(single), count.dtype)), np.append(mark[~common], own))
+
+
 def settle(data: np.ndarray, start: np.ndarray, count: np.ndarray, mark: np.ndarray, key: np.ndarray,
            size: int) -> tuple[np.ndarray, np.ndarray]:
     """(first, again): stretches to look at further, and those that repeat one of a smaller key.
@@ -231,38 +258,30 @@ def repeated_spans(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     groups = int(1 + total // GROUP_BYTES)
     grouped = docs.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(groups)).cast("int"))
 
-    def mark_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, _, _, mark = marks(*text_bytes(batch.column(1)), size)
-            part = batch.column(2).to_numpy()
-            order = np.lexsort((row, mark))
-            row, mark = row[order], mark[order]
-            once = np.append(True, (mark[1:] != mark[:-1]) | (row[1:] != row[:-1])) if len(row) else np.zeros(0, bool)
-            row, mark = row[once], mark[once]
-            first = np.append(True, mark[1:] != mark[:-1]) if len(row) else np.zeros(0, bool)
-            several = np.diff(np.append(np.flatnonzero(first), len(row))) > 1
-            known = np.repeat(several, np.diff(np.append(np.flatnonzero(first), len(row))))
-            rows = [(bucket, False, m.tobytes(), p.tobytes()) for bucket, (m, p) in
-                    split_by((mark[first] % np.uint64(groups)).astype(np.int64), mark[first], part[row[first]])]
-            rows += [(p, True, np.unique(m).tobytes(), b"") for p, (m,) in split_by(part[row[known]], mark[known])]
-            yield pa.RecordBatch.from_pylist([dict(zip(("bucket", "known", "marks", "parts"), r)) for r in rows],
-                                             pa.schema([("bucket", pa.int32()), ("known", pa.bool_()),
-                                                        ("marks", pa.binary()), ("parts", pa.binary())]))
+    def mark_texts(texts: pa.Table) -> pa.Table:
+        row, _, _, mark = marks(*text_bytes(texts["text"].combine_chunks()), size)
+        order = np.lexsort((row, mark))
+        row, mark = row[order], mark[order]
+        once = np.append(True, (mark[1:] != mark[:-1]) | (row[1:] != row[:-1]))[:len(row)]
+        mark, holders = np.unique(mark[once], return_counts=True)
+        rows = split_by((mark % np.uint64(groups)).astype(np.int64), mark, holders.astype(np.int32))
+        part = texts["part"][0].as_py()
+        return pa.Table.from_pylist([{"bucket": bucket, "part": part, "marks": m.tobytes(), "holders": h.tobytes()}
+                                     for bucket, (m, h) in rows], marked_as)
 
     def shared_marks(table: pa.Table) -> pa.Table:
-        bucket, known = table["bucket"][0].as_py(), table["known"]
-        rows = [(bucket, m) for m in table.filter(known)["marks"].to_pylist()]
-        table = table.filter(pa.compute.invert(known))
-        mark, part = unpacked(table["marks"], np.uint64), unpacked(table["parts"], np.int32)
-        order = np.argsort(mark, kind="stable")
-        mark, part = mark[order], part[order]
-        same = mark[1:] == mark[:-1]
-        shared = np.append(same, False) | np.append(False, same) if len(mark) else np.zeros(0, bool)
-        rows += [(p, np.unique(m).tobytes()) for p, (m,) in split_by(part[shared], mark[shared])]
-        return pa.table({"part": pa.array([p for p, _ in rows], pa.int32()), "marks": pa.array([m for _, m in rows], pa.binary())})
-
-    marked = grouped.mapInArrow(mark_texts, "bucket int, known boolean, marks binary, parts binary")
-    shared = materialize(marked.groupBy("bucket").applyInArrow(shared_marks, "part int, marks binary"), "shared-marks")
+        mark, holders = unpacked(table["marks"], np.uint64), unpacked(table["holders"], np.int32)
+        part = np.repeat(table["part"].to_numpy(), pa.compute.binary_length(table["marks"]).to_numpy() // 8)
+        _, which = np.unique(mark, return_inverse=True)
+        texts = np.bincount(which, holders)[which] if len(mark) else holders
+        shared = texts > 1
+        rows = split_by(part[shared], mark[shared], texts[shared] > COMMON)
+        return pa.Table.from_pylist([{"part": p, "marks": m.tobytes(), "common": c.tobytes()} for p, (m, c) in rows],
+                                    pa.schema([("part", pa.int32()), ("marks", pa.binary()), ("common", pa.binary())]))
+
+    marked_as = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("marks", pa.binary()), ("holders", pa.binary())])
+    marked = grouped.groupBy("part").applyInArrow(mark_texts, "bucket int, part int, marks binary, holders binary")
+    shared = materialize(marked.groupBy("bucket").applyInArrow(shared_marks, "part int, marks binary, common binary"), "shared-marks")
 
     def stretches(texts: pa.Table, wanted: pa.Table) -> pa.Table:
         rows = []
@@ -271,8 +290,10 @@ def repeated_spans(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
             keys = texts["key"].to_numpy()
             data, offsets = text_bytes(texts["text"].combine_chunks())
             row, start, count, mark = marks(data, offsets, size)
-            kept = np.isin(mark, np.unique(unpacked(wanted["marks"], np.uint64)))
+            known, common = unpacked(wanted["marks"], np.uint64), unpacked(wanted["common"], bool)
+            kept = np.isin(mark, known)
             row, start, count, mark = row[kept], start[kept], count[kept], mark[kept]
+            row, start, count, mark = by_string(data, row, start, count, mark, np.isin(mark, known[common]), size)
             first, again = settle(data, start, count, mark, keys[row], size)
             at = start - offsets[row]
             if len(again):

@@ -4,14 +4,16 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from placestat.llm.bpe import encode_texts, read_vocabulary
+from placestat.llm.columns import prefix_sums
 from placestat.llm.decontaminate import find_benchmark, greedy_tiles
 from placestat.llm.language import identify_languages
 from placestat.llm.licences import scan_licences
-from placestat.llm.repeats import remove_repeats
+from placestat.llm.repeats import COMMON, remove_repeats, suffix_sort
 from placestat.llm.simhash import fingerprint, near_duplicates
 from placestat.llm.toxicity import score_toxicity
 
@@ -123,11 +125,8 @@ def test_tokens_equal_the_tokenizers_library(spark):
         assert got[i].ids == want[i].ids and got[i].decoded == (text or "") and got[i].n_tokens == len(want[i].ids)
 
 
-def test_repeated_strings_equal_brute_force(spark):
-    draw = random.Random(9)
-    shared = "".join(draw.choices("abcdé ", k=120))
-    texts = ["".join(draw.choices("abcdef ", k=90)) + shared[:draw.randrange(40, 120)] + "".join(draw.choices("uvw ", k=30)) for _ in range(30)]
-    texts += [texts[3], "aaaa" * 60, "b" + "aaaa" * 40, *ODD]
+def without_repeats(texts):
+    """What removal of 50-byte strings of earlier texts leaves, string by string."""
     seen, want = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -136,6 +135,36 @@ def test_repeated_strings_equal_brute_force(spark):
         seen.update(strings)
         left = bytes(b for p, b in enumerate(data) if p not in gone)
         want[i] = (len(data), len(gone), sum(p - 1 not in gone for p in gone), hashlib.sha256(left).hexdigest())
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(frame(spark, texts)).collect()}
-    assert got == want
+    return want
+
+
+def removed(docs):
+    return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(docs).collect()}
+
+
+def test_repeated_strings_equal_brute_force(spark):
+    draw = random.Random(9)
+    shared = "".join(draw.choices("abcdé ", k=120))
+    texts = ["".join(draw.choices("abcdef ", k=90)) + shared[:draw.randrange(40, 120)] + "".join(draw.choices("uvw ", k=30)) for _ in range(30)]
+    texts += [texts[3], "aaaa" * 60, "b" + "aaaa" * 40, *ODD]
+    assert removed(frame(spark, texts)) == without_repeats(texts)
     assert remove_repeats(frame(spark, texts).limit(0)).count() == 0
+
+
+def test_a_passage_of_very_many_texts_is_removed_to_the_byte(spark):
+    draw = random.Random(10)
+    passage = "".join(draw.choices("abcdefgh ", k=90))
+    texts = ["".join(draw.choices("xy", k=5)) + passage + "".join(draw.choices("xy", k=5)) for _ in range(COMMON + 200)]
+    assert removed(frame(spark, texts)) == without_repeats(texts)
+
+
+def test_suffixes_sort_like_their_bytes():
+    draw = np.random.default_rng(11)
+    for letters, size in ((1, 50), (2, 50), (3, 9), (2, 3)):
+        data = np.tile(draw.integers(97, 97 + letters, 170), 12).astype(np.uint8)
+        data[draw.integers(0, len(data), 9)] = 120
+        starts = draw.permutation(len(data) - size)[:1500]
+        mark = draw.integers(0, 3, len(starts)).astype(np.uint64)
+        order = suffix_sort(data, prefix_sums(data), starts, mark, size)
+        found = [(mark[i], data[starts[i]:starts[i] + size].tobytes()) for i in order]
+        assert sorted(order) == list(range(len(starts))) and found == sorted(found)
