@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from placestat.llm.columns import PIECE, materialize, mixed, prefix_sums, range_hash, text_bytes
 
-GRAM = 28
+GRAM = 20  # shorter grams give longer runs, which overlap less when they travel
 GROUP_BYTES = 4 << 20
 COMMON = 4096  # texts that may share a mark before its strings are dealt out one by one
 
@@ -276,7 +276,7 @@ def repeated_spans(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
         texts = np.bincount(which, holders)[which] if len(mark) else holders
         shared = texts > 1
         rows = split_by(part[shared], mark[shared], texts[shared] > COMMON)
-        return pa.Table.from_pylist([{"part": p, "marks": m.tobytes(), "common": c.tobytes()} for p, (m, c) in rows],
+        return pa.Table.from_pylist([{"part": p, "marks": m.tobytes(), "common": m[c].tobytes()} for p, (m, c) in rows],
                                     pa.schema([("part", pa.int32()), ("marks", pa.binary()), ("common", pa.binary())]))
 
     marked_as = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("marks", pa.binary()), ("holders", pa.binary())])
@@ -290,10 +290,10 @@ def repeated_spans(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
             keys = texts["key"].to_numpy()
             data, offsets = text_bytes(texts["text"].combine_chunks())
             row, start, count, mark = marks(data, offsets, size)
-            known, common = unpacked(wanted["marks"], np.uint64), unpacked(wanted["common"], bool)
-            kept = np.isin(mark, known)
+            kept = np.isin(mark, unpacked(wanted["marks"], np.uint64))
             row, start, count, mark = row[kept], start[kept], count[kept], mark[kept]
-            row, start, count, mark = by_string(data, row, start, count, mark, np.isin(mark, known[common]), size)
+            common = np.isin(mark, unpacked(wanted["common"], np.uint64))
+            row, start, count, mark = by_string(data, row, start, count, mark, common, size)
             first, again = settle(data, start, count, mark, keys[row], size)
             at = start - offsets[row]
             if len(again):
@@ -307,7 +307,7 @@ def repeated_spans(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
         columns = list(zip(*rows)) if rows else [()] * 7
         bytes_of = lambda c, kind: pa.array([x.astype(kind).tobytes() for x in c], pa.binary())
         return pa.table({"bucket": pa.array(columns[0], pa.int32()), "part": pa.array(columns[1], pa.int32()),
-                         "keys": bytes_of(columns[2], np.int64), "starts": bytes_of(columns[3], np.int64),
+                         "keys": bytes_of(columns[2], np.int64), "starts": bytes_of(columns[3], np.int32),
                          "counts": bytes_of(columns[4], np.int32), "marks": pa.array(columns[5], pa.binary()),
                          "texts": pa.array(columns[6], pa.binary())})
 
@@ -316,7 +316,7 @@ def repeated_spans(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
         open_ = pa.compute.greater(pa.compute.binary_length(table["marks"]), 0)
         done = table.filter(pa.compute.invert(open_))
         table = table.filter(open_)
-        key, at = unpacked(table["keys"], np.int64), unpacked(table["starts"], np.int64)
+        key, at = unpacked(table["keys"], np.int64), unpacked(table["starts"], np.int32).astype(np.int64)
         count, mark = unpacked(table["counts"], np.int32).astype(np.int64), unpacked(table["marks"], np.uint64)
         data = unpacked(table["texts"], np.uint8)
         part = np.repeat(table["part"].to_numpy(), [len(x.as_py()) // 8 for x in table["keys"]])
@@ -356,7 +356,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         owner = unpacked(spans["keys"], np.int64)
         order = np.argsort(keys)
         row = order[np.searchsorted(keys[order], owner)] if len(owner) else owner
-        begin = offsets[row] + unpacked(spans["starts"], np.int64)
+        begin = offsets[row] + unpacked(spans["starts"], np.int32)
         end = begin + unpacked(spans["counts"], np.int32) + size - 1
         depth = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
         gone = np.cumsum(depth)[:-1] > 0
