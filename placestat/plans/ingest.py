@@ -23,9 +23,11 @@ from placestat.operators.ids import assign_ids, max_id
 from placestat.operators.views import branch_placement_summary_view, placement_overview_view
 from placestat.plans.store import SnapshotStore
 from placestat.schemas import columns_of
+from placestat.sources.sheets import decode_files, readable_rows
 from placestat.sources.tables import Tables
 
 LOG_SCHEMA = "upload_seq bigint, upload_type string, rows bigint, added bigint, skipped bigint"
+FILES_SCHEMA = "file_id bigint, file_name string, status string, rows bigint, added bigint, skipped bigint"
 
 
 def _accepted() -> F.Column:
@@ -158,12 +160,55 @@ def ingest(store: SnapshotStore, sheet_rows: DataFrame, upload_batches: DataFram
                if store.has(name) and not log.isEmpty()}
     rows = sheet_rows.join(pending.select("upload_seq"), "upload_seq", "left_semi")
     plan = LoadPlan(rows, pending, rules)
-    staged = plan.staged()
-    frames = merged_tables(t, staged, loaded_at, rules)
-    frames["upload_history"] = append_history(t["upload_history"], plan.history_rows(), loaded_at)
+    frames = loaded_tables(t, plan, rows, loaded_at, reports)
     frames["load_log"] = log.unionByName(plan.counts())
     frames["applied_uploads"] = applied.unionByName(pending.select("upload_seq"))
-    for name, new in (("quarantined_rows", plan.rejected), ("rejected_files", clean.rejected_files(rows, pending, rules))):
-        frames[name] = reports[name].unionByName(new) if name in reports else new
     publish_with_summaries(store, frames)
     return store.read("load_log")
+
+
+def loaded_tables(t: Tables, plan: LoadPlan, rows: DataFrame, loaded_at: datetime,
+                  reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Tables after a load: data, history, and earlier `reports` with what this load rejects."""
+    frames = merged_tables(t, plan.staged(), loaded_at, plan.rules)
+    frames["upload_history"] = append_history(t["upload_history"], plan.history_rows(), loaded_at)
+    for name, new in (("quarantined_rows", plan.rejected),
+                      ("rejected_files", clean.rejected_files(rows, plan.batches, plan.rules))):
+        frames[name] = reports[name].unionByName(new) if name in reports else new
+    return frames
+
+
+def load_files(store: SnapshotStore, files: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Load the uploaded files that `store` has not seen; return what became of every file so far.
+
+    `files` has file_id, file_name, passout_year, uploaded_by and content.
+    Files apply in the order of their ids, after those of earlier runs.  A
+    file is unreadable, rejected (a sheet lacks required columns) or loaded;
+    only loaded ones have counts.  All tables of a run, the `loaded_files`
+    report included, are published together, so a run that stops leaves
+    every one of its files to the next.
+    """
+    loaded_at = loaded_at or datetime.now()
+    known = store.read("loaded_files") if store.has("loaded_files") else None
+    new = files if known is None else files.join(known.select("file_id"), "file_id", "left_anti")
+    if new.select("file_id").isEmpty():
+        return store.spark.createDataFrame([], FILES_SCHEMA) if known is None else known
+    path = store.stage(store.next_version(), {"decoded_files": decode_files(new)})["decoded_files"]
+    decoded = store.spark.read.parquet(path)
+    rows = readable_rows(decoded)
+    batches = new.select(F.col("file_id").alias("upload_seq"), "file_name", "passout_year", "uploaded_by")
+    plan = LoadPlan(rows, batches, store.rules)
+    reports = {name: store.read(name) for name in ("quarantined_rows", "rejected_files") if store.has(name)}
+    frames = loaded_tables(store.tables(), plan, rows, loaded_at, reports)
+    broken = decoded.filter(F.col("error").isNotNull()).select("file_id", F.lit("unreadable").alias("_broken")).distinct()
+    turned = clean.check_required_columns(rows, store.rules).filter(~F.col("file_ok")).select(
+        F.col("upload_seq").alias("file_id"), F.lit("rejected").alias("_turned")).distinct()
+    counts = plan.counts().groupBy(F.col("upload_seq").alias("file_id")).agg(
+        *[F.sum(c).alias(c) for c in ("rows", "added", "skipped")])
+    result = (new.select("file_id", "file_name").join(broken, "file_id", "left").join(turned, "file_id", "left")
+              .join(counts, "file_id", "left")
+              .select("file_id", "file_name", F.coalesce("_broken", "_turned", F.lit("loaded")).alias("status"),
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "added", "skipped")]))
+    frames["loaded_files"] = result if known is None else known.unionByName(result)
+    publish_with_summaries(store, frames)
+    return store.read("loaded_files")

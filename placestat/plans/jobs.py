@@ -299,9 +299,10 @@ def staged_upload_rows(spark: SparkSession, folder: str) -> DataFrame:
 # Loads, merges and maintenance (each writes a new version under the
 # session's checkpoint folder and returns what it published) ----------------
 
-def _store(spark: SparkSession, folder: str, label: str):
+def _store(spark: SparkSession, folder: str, label: str, root: str | None = None):
+    """A store over the tables in `folder`: the lasting one at `root`, or a fresh one."""
     from placestat.plans.store import SnapshotStore, new_run_root
-    return SnapshotStore(spark, new_run_root(spark, label), base=folder)
+    return SnapshotStore(spark, root or new_run_root(spark, label), base=folder)
 
 
 def _load_plan(t):
@@ -309,13 +310,38 @@ def _load_plan(t):
     return LoadPlan(t["sheet_rows"], t["upload_batches"], t.rules)
 
 
-def ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_uploads(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Load all uploads; with `store_root`, only those that the store there has not applied yet."""
     from placestat.plans.ingest import ingest
-    store = _store(spark, folder, "ingest")
-    t = store.tables(["sheet_rows", "upload_batches"])
+    store = _store(spark, folder, "ingest", store_root)
+    t = load_tables(spark, folder, ["sheet_rows", "upload_batches"])
     return ingest(store, t["sheet_rows"], t["upload_batches"]).orderBy("upload_seq", "upload_type")
 
 
+def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sheet rows of every readable file in `upload_files`."""
+    from placestat.plans.store import new_run_root
+    from placestat.sources.sheets import decode_files, readable_rows
+    path = new_run_root(spark, "decoded-files")
+    decode_files(spark.read.parquet(f"{folder}/upload_files.parquet")).write.parquet(path)
+    return readable_rows(spark.read.parquet(path))
+
+
+def load_upload_files(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Load the files in `upload_files` that earlier runs have not, and report on all of them.
+
+    The store lasts between runs: by default one for each `folder`, under
+    the session's checkpoint folder.
+    """
+    from hashlib import sha256
+
+    from placestat.plans.ingest import load_files
+    from placestat.plans.store import storage_root
+    root = store_root or f"{storage_root(spark)}/placestat/upload-files-{sha256(folder.encode()).hexdigest()[:16]}"
+    files = spark.read.parquet(f"{folder}/upload_files.parquet")
+    return load_files(_store(spark, folder, "upload-files", root), files).orderBy("file_id")
+
+
 def merge_students(spark: SparkSession, folder: str) -> DataFrame:
     from placestat.operators import merge
     store = _store(spark, folder, "merge-students")

@@ -1,13 +1,15 @@
-"""Decode folders of uploaded .xlsx and .csv files into raw sheet rows.
-
-Files are listed with Spark's `binaryFile` source and decoded by a
-`mapInPandas` function on the executors, one file at a time (a workbook
-cannot be split).  The output has the fixed raw-row schema: the file,
-sheet position and name, the spreadsheet row number (the header is row 1)
-and the row's cells as (header, text, kind).  A CSV file is one sheet.
-
-The .xlsx decoder reads the workbook's XML parts with the standard library:
-shared and inline strings, numbers, booleans and sparse cells.
+"""Decode uploaded .xlsx and .csv files into raw sheet rows.
+
+Files come as a DataFrame of key, name and content, from a table of uploads
+or from a folder.  Executors decode them one at a time (a workbook cannot be
+split) and pass rows on in small batches, so a large file's decoded rows are
+never held together.  A file that cannot be decoded gives one row with the
+reason instead of ending the job.
+
+A name ending in .csv is UTF-8 text with one sheet, Sheet1; anything else is
+a workbook, read from its XML parts with the standard library.  Row 1 is the
+header of a sheet.  An empty header, or a cell beyond the header, reads
+__EMPTY, and a missing cell is an empty text.
 """
 
 from __future__ import annotations
@@ -15,116 +17,163 @@ from __future__ import annotations
 import csv
 import io
 import re
+import sys
 import zipfile
+from collections.abc import Iterator
+from decimal import Decimal
+from itertools import islice
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-RAW_SCHEMA = ("file_name string, sheet_index int, sheet_name string, row_no bigint, "
-              "cells array<struct<header:string,text:string,kind:string>>")
+from placestat.functions.common import ws_trim
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
-_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+Cells = dict[int, tuple[str, str]]  # column -> (text, kind)
+ROWS_AT_ONCE = 2000
+CELL = pa.struct([("header", pa.string()), ("text", pa.string()), ("kind", pa.string())])
+DECODED = pa.schema([("file_id", pa.int64()), ("sheet_index", pa.int32()), ("sheet_name", pa.string()),
+                     ("row_no", pa.int64()), ("cells", pa.list_(CELL)), ("error", pa.string())])
+DECODED_DDL = ("file_id bigint, sheet_index int, sheet_name string, row_no bigint, "
+               "cells array<struct<header:string,text:string,kind:string>>, error string")
 
 
-def _col_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
+def column_index(reference: str) -> int:
+    """Position of a cell reference's column: 0 for A7, 26 for AA7."""
     n = 0
-    for ch in letters:
-        n = n * 26 + ord(ch) - 64
+    for letter in re.match(r"[A-Z]+", reference).group():
+        n = n * 26 + ord(letter) - 64
     return n - 1
 
 
-def _number_text(v: str) -> str:
-    try:
-        f = float(v)
-    except ValueError:
-        return v
-    return str(int(f)) if f.is_integer() else repr(f)
-
-
-def _xlsx_sheets(data: bytes):
-    """Yield (sheet_name, {row_no: {col: (text, kind)}}) in workbook order."""
-    z = zipfile.ZipFile(io.BytesIO(data))
-    shared = []
-    if "xl/sharedStrings.xml" in z.namelist():
-        for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
-            shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-    rels = {r.get("Id"): r.get("Target") for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))}
-    book = ET.fromstring(z.read("xl/workbook.xml"))
-    for sh in book.find("m:sheets", _NS):
-        target = rels[sh.get(_REL)].lstrip("/")
-        target = target if target.startswith("xl/") else "xl/" + target
-        rows = {}
-        for row in ET.fromstring(z.read(target)).iter(f"{{{_NS['m']}}}row"):
-            cells = {}
-            for c in row.findall("m:c", _NS):
-                t, v = c.get("t"), c.find("m:v", _NS)
-                if t == "s":
-                    cells[_col_index(c.get("r"))] = (shared[int(v.text)], "text")
-                elif t == "inlineStr":
-                    cells[_col_index(c.get("r"))] = ("".join(x.text or "" for x in c.iter(f"{{{_NS['m']}}}t")), "text")
-                elif t == "b":
-                    cells[_col_index(c.get("r"))] = ("true" if v is not None and v.text == "1" else "false", "boolean")
-                elif v is not None and t in (None, "n"):
-                    cells[_col_index(c.get("r"))] = (_number_text(v.text), "number")
-                elif v is not None:
-                    cells[_col_index(c.get("r"))] = (v.text or "", "text")
-            rows[int(row.get("r"))] = cells
-        yield sh.get("name"), rows
-
-
-def _csv_sheets(data: bytes):
-    text = data.decode("utf-8-sig", errors="replace")
-    rows = {}
-    for i, values in enumerate(csv.reader(io.StringIO(text))):
-        rows[i + 1] = {j: (v, "text") for j, v in enumerate(values)}
-    yield "Sheet1", rows
-
-
-def _sheet_rows(name: str, sheets) -> list[dict]:
-    """Rows below the header; a missing cell is '' and an unnamed column is __EMPTY."""
-    out = []
-    for idx, (sheet_name, rows) in enumerate(sheets, start=1):
-        if not rows:
-            continue
-        header_no = min(rows)
-        header = rows[header_no]
-        width = max((max(cells) + 1 for cells in rows.values() if cells), default=0)
-        names = []
-        for j in range(width):
-            h = header.get(j, ("", "text"))[0]
-            names.append(h if h != "" else ("__EMPTY" if j == 0 else f"__EMPTY_{j}"))
-        for r in sorted(k for k in rows if k > header_no):
-            cells = rows[r]
-            last = max([j for j in cells if j < width], default=-1)
-            out.append({"file_name": name, "sheet_index": idx, "sheet_name": sheet_name, "row_no": r,
-                        "cells": [{"header": names[j], "text": cells.get(j, ("", "text"))[0],
-                                   "kind": cells.get(j, ("", "text"))[1]} for j in range(last + 1)]})
-    return out
-
-
-def _decode(batches):
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            name = path.rsplit("/", 1)[-1]
-            sheets = _csv_sheets(content) if name.lower().endswith(".csv") else _xlsx_sheets(content)
-            out.extend(_sheet_rows(name, sheets))
-        yield pd.DataFrame(out, columns=["file_name", "sheet_index", "sheet_name", "row_no", "cells"])
-
-
-def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw rows of every .xlsx and .csv file under `path` (recursively)."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.{xlsx,csv,XLSX,CSV}").load(path).select("path", "content"))
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return files.repartition(parts).mapInPandas(_decode, RAW_SCHEMA)
-
-
-def with_upload_seq(raw: DataFrame, upload_batches: DataFrame) -> DataFrame:
-    """Attach each file's upload sequence number from the upload manifest."""
-    return raw.join(upload_batches.select("file_name", "upload_seq"), "file_name").select(
-        "upload_seq", "sheet_index", "sheet_name", "row_no", "cells")
+def number_text(value: str) -> str:
+    """Plain decimal text of a stored number: whole numbers as they are, others in their shortest form."""
+    value = value.strip()
+    if re.fullmatch(r"-?\d+", value):
+        return value
+    text = format(Decimal(repr(float(value))), "f")
+    return text.rstrip("0").rstrip(".") if "." in text else text
+
+
+def _texts(element: ET.Element) -> str:
+    """Text of a string item, plain or in formatted runs, without phonetic hints."""
+    return "".join(t.text or "" for path in ("{*}t", "{*}r/{*}t") for t in element.findall(path))
+
+
+def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[ET.Element]:
+    """Each finished element of that name in a part; its content is dropped after use."""
+    with book.open(part) as stream:
+        for _, element in ET.iterparse(stream):
+            if element.tag.rpartition("}")[2] == name:
+                yield element
+                element.clear()
+
+
+def _cell(c: ET.Element, shared: list[str]) -> tuple[str, str] | None:
+    kind, value = c.get("t", "n"), c.findtext("{*}v")
+    if kind == "inlineStr":
+        return _texts(c.find("{*}is")), "text"
+    if value is None:
+        return None
+    if kind == "s":
+        return shared[int(value)], "text"
+    if kind == "b":
+        return "true" if value == "1" else "false", "boolean"
+    return (number_text(value), "number") if kind == "n" else (value, "text")
+
+
+def _workbook_rows(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, Cells]]:
+    number = 0
+    for row in _elements(book, part, "row"):
+        number = int(row.get("r", number + 1))
+        cells, at = {}, -1
+        for c in row.findall("{*}c"):
+            at = column_index(c.get("r")) if c.get("r") else at + 1
+            if (cell := _cell(c, shared)) is not None:
+                cells[at] = cell
+        yield number, cells
+
+
+def workbook_sheets(content: bytes) -> Iterator[tuple[str, Iterator[tuple[int, Cells]]]]:
+    """(name, numbered rows) of every sheet in workbook order."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        parts = set(book.namelist())
+        strings = "xl/sharedStrings.xml"
+        shared = [_texts(item) for item in _elements(book, strings, "si")] if strings in parts else []
+        targets = {r.get("Id"): r.get("Target") for r in ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))}
+        for sheet in ET.fromstring(book.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet"):
+            link = next(v for k, v in sheet.attrib.items() if k.endswith("}id"))
+            part = targets[link].lstrip("/")
+            yield sheet.get("name"), _workbook_rows(book, part if part in parts else f"xl/{part}", shared)
+
+
+def csv_sheets(content: bytes) -> Iterator[tuple[str, Iterator[tuple[int, Cells]]]]:
+    """The one sheet of a CSV file; bytes that are no UTF-8 make it unreadable."""
+    csv.field_size_limit(sys.maxsize)
+    lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
+    yield "Sheet1", ((n, {j: (text, "text") for j, text in enumerate(line)}) for n, line in enumerate(lines, 1))
+
+
+def file_rows(name: str, content: bytes) -> Iterator[tuple[int, str, int, list[dict[str, str]]]]:
+    """(sheet_index, sheet_name, row_no, cells) of every row below the headers of one file."""
+    sheets = csv_sheets if name.strip().lower().endswith(".csv") else workbook_sheets
+    for index, (sheet, rows) in enumerate(sheets(content), 1):
+        header: list[str] = []
+        for number, cells in rows:
+            width = max(cells, default=-1) + 1
+            if number == 1:
+                header = [cells[j][0] if j in cells and cells[j][0] else "__EMPTY" for j in range(width)]
+            elif cells:
+                yield index, sheet, number, [
+                    {"header": header[j] if j < len(header) else "__EMPTY", "text": text, "kind": kind}
+                    for j in range(max(width, len(header))) for text, kind in [cells.get(j, ("", "text"))]]
+
+
+def _file_batches(file_id: int, name: str | None, content: bytes | None) -> Iterator[pa.RecordBatch]:
+    """Rows of one file in batches; what stops the decoding comes as a last row."""
+    rows = file_rows(name or "", content or b"")
+    while True:
+        held, error = [], None
+        try:
+            for row in islice(rows, ROWS_AT_ONCE):
+                held.append((file_id, *row, None))
+        except Exception as e:  # whatever a damaged file raises is the reason it is reported with
+            error = f"{type(e).__name__}: {e}"
+            held.append((file_id, None, None, None, None, error))
+        yield pa.RecordBatch.from_pylist([dict(zip(DECODED.names, row)) for row in held], DECODED)
+        if error or len(held) < ROWS_AT_ONCE:
+            return
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file_id, name, content in zip(*batch.columns):
+            yield from _file_batches(file_id.as_py(), name.as_py(), content.as_py())
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Raw rows of `files` (file_id, file_name, content), and a row with `error` per unreadable file.
+
+    An unreadable workbook may have given some rows before its damaged part;
+    `readable_rows` leaves them out.
+    """
+    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("file_id", "file_name", "content").repartition(parts, "file_id").mapInArrow(_decode, DECODED_DDL)
+
+
+def readable_rows(decoded: DataFrame) -> DataFrame:
+    """Rows of the files that were decoded to their end, keyed as uploads."""
+    broken = decoded.filter(F.col("error").isNotNull()).select("file_id").distinct()
+    return decoded.join(broken, "file_id", "left_anti").select(
+        F.col("file_id").alias("upload_seq"), "sheet_index", "sheet_name", "row_no", "cells")
+
+
+def files_in_folder(spark: SparkSession, path: str) -> DataFrame:
+    """(file_id, file_name, content) of every .xlsx and .csv file under `path`, at any depth.
+
+    The id is a hash of the whole path, so equal names in two folders are two files.
+    """
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+             .filter(F.lower(ws_trim(F.col("path"))).rlike(r"\.(xlsx|csv)$")))
+    return found.select(F.xxhash64("path").alias("file_id"), F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
