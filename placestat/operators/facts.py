@@ -10,6 +10,8 @@ Expand.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +57,15 @@ def student_facts(t: Tables, offers: DataFrame | None = None) -> DataFrame:
         "ctc_sum", "ctc_min", "ctc_max",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("fmml_rows", "khub_rows")],
     )
+
+
+def rows_of_students(students: DataFrame, **tables: DataFrame) -> DataFrame:
+    """`students` with a column per table: how many of its rows each student has.
+
+    All tables are looked up together, so a few students read each table once.
+    """
+    names = list(tables)
+    marks = reduce(DataFrame.unionByName, [df.select("roll_no", F.lit(name).alias("_table")) for name, df in tables.items()])
+    counts = marks.join(students.select("roll_no"), "roll_no", "left_semi").groupBy("roll_no").agg(
+        *[F.count_if(F.col("_table") == name).alias(name) for name in names])
+    return students.join(counts, "roll_no", "left").fillna(0, names)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from placestat.functions.common import (is_campus, is_placeholder, median_2dp, pct,
                                         ratio_half_up, salary_band)
-from placestat.operators.facts import member_rows, student_facts
+from placestat.operators.facts import member_rows, rows_of_students, student_facts
 from placestat.sources.tables import Tables
 
 
@@ -333,23 +333,18 @@ def top_packages(t: Tables, limit: int = 20) -> DataFrame:
     As in the published list, an offer repeats once per combination of its
     student's FMML and KHUB rows.  Copies share the sort key, so the top
     `limit` offers are taken first (a distributed top-k) and only they are
-    repeated.
+    looked up in the programme tables and repeated.
     """
     s = t.students.select("roll_no", "name", "branch", "college", "passout_year")
-    p = (t.placements.filter(~is_placeholder("company_name", t.rules))
-         .join(s, "roll_no")
-         .join(member_rows(t.fmml, "fmml_rows"), "roll_no", "left")
-         .join(member_rows(t.khub, "khub_rows"), "roll_no", "left"))
+    p = t.placements.filter(~is_placeholder("company_name", t.rules)).join(s, "roll_no")
     order = [F.col("ctc_lpa").desc_nulls_first(), F.col("placement_id").asc()]
-    top = p.orderBy(*order).limit(limit)
-    copies = (F.greatest(F.lit(1), F.coalesce(F.col("fmml_rows"), F.lit(0)))
-              * F.greatest(F.lit(1), F.coalesce(F.col("khub_rows"), F.lit(0)))).cast("int")
+    top = rows_of_students(p.orderBy(*order).limit(limit), fmml_rows=t.fmml, khub_rows=t.khub)
+    copies = (F.greatest(F.lit(1), "fmml_rows") * F.greatest(F.lit(1), "khub_rows")).cast("int")
     rep = top.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.least(copies, F.lit(limit)))))
     return rep.orderBy(*order).limit(limit).select(
         "placement_id", "roll_no", "name", "branch", "college", "passout_year", "company_name",
         "ctc_lpa", "offer_type", "role", "source",
-        (F.coalesce(F.col("fmml_rows"), F.lit(0)) > 0).alias("has_fmml"),
-        (F.coalesce(F.col("khub_rows"), F.lit(0)) > 0).alias("has_khub"))
+        (F.col("fmml_rows") > 0).alias("has_fmml"), (F.col("khub_rows") > 0).alias("has_khub"))
 
 
 def fmml_detail(t: Tables, corrected: bool = False) -> DataFrame:

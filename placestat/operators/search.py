@@ -12,6 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placestat.operators.facts import rows_of_students
 from placestat.schemas import columns_of
 from placestat.sources.tables import Tables
 
@@ -34,21 +35,10 @@ def contains_pattern(text: str) -> str:
     return f"%{text}%"
 
 
-def _flag(df: DataFrame, name: str) -> DataFrame:
-    return df.select("roll_no").distinct().withColumn(name, F.lit(True))
-
-
-def students_with_flags(t: Tables) -> DataFrame:
-    s = t.students
-    for df, name in ((t.placements, "is_placed"), (t.fmml, "has_fmml"), (t.khub, "has_khub")):
-        s = s.join(_flag(df, name), "roll_no", "left").withColumn(
-            name, F.coalesce(F.col(name), F.lit(False)))
-    return s.select(*columns_of("students"), "is_placed", "has_fmml", "has_khub")
-
-
 def student_matches(t: Tables, search=None, branch=None, passout_year=None, college=None,
                     gender=None, placed=None) -> DataFrame:
-    s = students_with_flags(t)
+    """Students that match every filter; offers are only read when `placed` is given."""
+    s = t.students
     cond: Column = F.lit(True)
     if not _blank(search):
         pat = contains_pattern(str(search))
@@ -60,21 +50,28 @@ def student_matches(t: Tables, search=None, branch=None, passout_year=None, coll
         cond = cond & (F.col("passout_year") == F.lit(int(passout_year)))
     if not _blank(placed):
         want = placed if isinstance(placed, bool) else str(placed).lower() == "true"
-        cond = cond & (F.col("is_placed") == F.lit(want))
+        s = s.join(t.placements.select("roll_no"), "roll_no", "left_semi" if want else "left_anti")
     return s.filter(cond)
 
 
 def search_students(t: Tables, search=None, branch=None, passout_year=None, college=None,
                     gender=None, placed=None, sort_by: str = "name", sort_order: str = "asc",
                     page: int = 1, limit: int = 20) -> DataFrame:
-    """One page of matching students with placement and programme flags."""
+    """One page of matching students with placement and programme flags.
+
+    The page is taken first, so only its students are looked up in the
+    offer and programme tables.
+    """
     m = student_matches(t, search, branch, passout_year, college, gender, placed)
     key = sort_by if sort_by in STUDENT_SORTS else "name"
     desc = str(sort_order).lower() == "desc"
     first = F.col(key).desc_nulls_last() if desc else F.col(key).asc_nulls_last()
     order = [first] if key == "roll_no" else [first, F.col("roll_no").asc()]
     page, limit = max(1, int(page)), max(1, int(limit))
-    return m.orderBy(*order).offset((page - 1) * limit).limit(limit)
+    found = rows_of_students(m.orderBy(*order).offset((page - 1) * limit).limit(limit),
+                             is_placed=t.placements, has_fmml=t.fmml, has_khub=t.khub)
+    return found.orderBy(*order).select(*columns_of("students"), *[
+        (F.col(flag) > 0).alias(flag) for flag in ("is_placed", "has_fmml", "has_khub")])
 
 
 def page_info(matches: DataFrame, limit: int = 20) -> DataFrame:
@@ -150,13 +147,12 @@ def student_profiles(t: Tables, roll_nos=None) -> DataFrame:
     offer_fields = [c for c in columns_of("placements") if c != "roll_no"]
     fmml_fields = [c for c in columns_of("fmml_participation") if c != "roll_no"]
     khub_fields = [c for c in columns_of("khub_participation") if c != "roll_no"]
-    offers = _nested(t.placements.join(s.select("roll_no"), "roll_no", "left_semi"),
+    own = lambda df: df if roll_nos is None else df.join(s.select("roll_no"), "roll_no", "left_semi")
+    offers = _nested(own(t.placements),
                      [F.col("ctc_lpa").isNotNull().alias("a"), (-F.col("ctc_lpa")).alias("b"),
                       F.col("placement_id").alias("c")], offer_fields, "offers")
-    fmml = _nested(t.fmml.join(s.select("roll_no"), "roll_no", "left_semi"),
-                   [F.col("id")], fmml_fields, "fmml")
-    khub = _nested(t.khub.join(s.select("roll_no"), "roll_no", "left_semi"),
-                   [F.col("id")], khub_fields, "khub")
+    fmml = _nested(own(t.fmml), [F.col("id")], fmml_fields, "fmml")
+    khub = _nested(own(t.khub), [F.col("id")], khub_fields, "khub")
     out = s.join(offers, "roll_no", "left").join(fmml, "roll_no", "left").join(khub, "roll_no", "left")
     empty = {
         "offers": t.placements.drop("roll_no").schema,
