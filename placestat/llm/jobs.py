@@ -75,7 +75,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     held_out = in_part("doc_id", 3, 1)
     labels = table(spark, folder, "labels").filter(~held_out).select("doc_id", "toxic")
-    found = score_toxicity(docs, docs.select("doc_id", "text", "lang").join(labels, "doc_id"))
+    found = score_toxicity(docs, labels)
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

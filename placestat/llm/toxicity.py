@@ -194,18 +194,22 @@ def best_threshold(logit: np.ndarray, y: np.ndarray, counts: np.ndarray) -> floa
     return float(low[best] + high[best]) / 2
 
 
-def score_toxicity(docs: DataFrame, train: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
+def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
                    lang: str = "lang", per_label: int = 3000, at_most: int = 7000, max_chars: int = 20_000) -> DataFrame:
     """(key, score, predicted) of every row's whole text; predicted is 1 from score 0.7 on.
 
-    `train` has text, toxic (0 or 1) and lang; about `per_label` of its texts
-    per label are used, none longer than `max_chars`, `at_most` in all.  Null
-    and empty texts get the score of a text without words.  With nothing to
-    learn from, every score is 0.
+    `labels` has toxic (0 or 1) for keys of `docs` to learn from; about
+    `per_label` texts per label are used, none longer than `max_chars`,
+    `at_most` in all.  They are chosen by key, so only their texts are
+    fetched.  Null and empty texts get the score of a text without words.
+    With nothing to learn from, every score is 0.
     """
-    usable = train.filter(F.col(toxic).isin(0, 1) & F.col(text).isNotNull() & (F.length(text) <= max_chars))
-    rows = labelled_sample(usable.select(key, text, F.col(toxic).cast("int").alias(toxic),
-                                         F.coalesce(lang, F.lit("")).alias(lang)), toxic, key, per_label, at_most).toArrow()
+    known = (docs.select(key, F.coalesce(lang, F.lit("")).alias(lang), F.length(text).alias("_chars"))
+             .join(labels.select(key, F.col(toxic).cast("int").alias(toxic)), key)
+             .filter(F.col(toxic).isin(0, 1) & (F.col("_chars") <= max_chars)).select(key, toxic, lang))
+    chosen = labelled_sample(known, toxic, key, per_label, at_most)
+    rows = (docs.select(key, text).join(F.broadcast(chosen), key)  # at most `at_most` rows
+            .orderBy(F.xxhash64(F.col(key), F.lit("sample"))).toArrow())
     model = None
     if len(rows):
         model = fit_toxicity(rows[text].to_pylist(), rows[toxic].to_numpy(), rows[lang].to_pylist())
