@@ -4,7 +4,9 @@ Each paragraph earns points for its length and commas and passes them to its
 ancestors, less to distant ones; a container's points shrink by the share of
 its text that stands in links.  The best container is kept with those of its
 siblings that score nearly as well.  Navigation, forms, adverts, comments and
-the like are dropped first, by element and by class or id.
+the like are dropped first, by element and by class or id.  Layout wrappers
+are often named after what stands beside the article (`has-sidebar`), so a
+name drops no element that holds the article itself.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +27,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCK = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 "
                   "h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul "
                   "footer nav aside form".split())
+# Elements that no attribute drops.
+ARTICLE = frozenset(("html", "body", "article", "main"))
 # What an open element's end is implied by.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -33,6 +38,10 @@ UNWANTED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|overlay|newsletter|"
     r"subscribe|comments?|disqus|respond|replies|sidebar|side|widget|related|recommended|share|sharing|social|"
     r"breadcrumbs?|pagination|pager|nav\w*|menu|footer|masthead|login|search|complementary|contentinfo)(?=$|[\s_-])", re.I)
+# Names that begin so are of other texts, however long, and not of a layout.
+OTHER_TEXT = re.compile(
+    r"(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|popup|newsletter|comments?|disqus|respond|"
+    r"replies|related|recommended)(?=$|[\s_-])", re.I)
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|"
     r"<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<(?:/?[a-zA-Z][^<>]*)\Z", re.S | re.I)
@@ -43,26 +52,32 @@ HIDDEN = re.compile(r"(?:^|\s)hidden(?=\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|di
 class Node:
     """An element with its text blocks' places, points and amounts of text."""
 
-    __slots__ = ("tag", "parent", "dropped", "points", "chars", "linked", "first", "last")
+    __slots__ = ("tag", "parent", "dropped", "named", "points", "chars", "linked", "first", "last")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool, first: int):
-        self.tag, self.parent, self.dropped, self.first, self.last = tag, parent, dropped, first, first
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, named: str, first: int):
+        self.tag, self.parent, self.dropped, self.named = tag, parent, dropped, named
+        self.first = self.last = first
         self.points, self.chars, self.linked = 0.0, 0, 0
 
 
-def unwanted(tag: str, attributes: str, inside: set[str]) -> bool:
-    """Whether an element is left out with all that it holds."""
+def unseen(tag: str, attributes: str, inside: set[str]) -> bool:
+    """Whether an element is left out with all that it holds, whatever its name."""
     if tag in DROPPED or tag == "header" and "article" not in inside:
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+    return tag not in ARTICLE and bool(HIDDEN.search(attributes))
+
+
+def unwanted_name(tag: str, attributes: str) -> str:
+    """The class, id and role of an element if they mark what is not the article, else an empty text."""
+    if not attributes or tag in ARTICLE:
+        return ""
     named = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes))
-    return bool(named and UNWANTED.search(named) or HIDDEN.search(attributes))
+    return named if UNWANTED.search(named) else ""
 
 
 def main_text(html: str) -> str:
     """The article's blocks, one a line; empty if the page has none."""
-    root = node = Node("html", None, False, 0)
+    root = node = Node("html", None, False, "", 0)
     nodes, blocks, owners = [root], [], []
     run: list[str] = []
     linked = at = 0
@@ -89,7 +104,8 @@ def main_text(html: str) -> str:
             if tag == "br":
                 run.append(" ")
             continue
-        if tag not in BLOCK and tag not in DROPPED and not (m[4] and not m[2] and unwanted(tag, m[4], set())):
+        if tag not in BLOCK and tag not in DROPPED and not (
+                m[4] and not m[2] and (unwanted_name(tag, m[4]) or unseen(tag, m[4], set()))):
             if not (m[2] and any(n.tag == tag for n in _up(node))):
                 continue
         end_block()
@@ -106,7 +122,7 @@ def main_text(html: str) -> str:
         if tag in VOID or m[4].endswith("/"):
             continue
         inside = {n.tag for n in _up(node)}
-        node = Node(tag, node, node.dropped or unwanted(tag, m[4], inside), len(blocks))
+        node = Node(tag, node, node.dropped or unseen(tag, m[4], inside), unwanted_name(tag, m[4]), len(blocks))
         nodes.append(node)
     if not node.dropped:
         run.append(html[at:])
@@ -114,7 +130,8 @@ def main_text(html: str) -> str:
     while node is not None:
         node.last = len(blocks)
         node = node.parent
-    return "\n".join(_best(nodes, blocks, owners))
+    out = _out_by_name(nodes, blocks, owners)
+    return "\n".join(_best(nodes, blocks, owners, [False] * len(blocks) if all(out) else out))
 
 
 def _up(node: Node | None) -> Iterator[Node]:
@@ -140,11 +157,52 @@ def _implied_end(node: Node, tag: str, n: int) -> Node:
     return node
 
 
-def _best(nodes: list[Node], blocks: list[str], owners: list[tuple[Node, int]]) -> list[str]:
-    """The blocks of the best container and of the siblings worth keeping."""
+def _out_by_name(nodes: list[Node], blocks: list[str], owners: list[tuple[Node, int]]) -> list[bool]:
+    """Which blocks stand in an element whose name marks what is not the article.
+
+    The name does not count if the element holds the main element, an article
+    or most of the text outside links.  Comments and teasers can be article
+    elements too: only those with a fifth of the longest one's text count, and
+    in an element named as another text only the first.
+    """
+    named = [n for n in nodes if n.named and n.last > n.first]
+    if not named:
+        return [False] * len(blocks)
+    before = [0, *accumulate(max(0, len(text) - linked) for text, (_, linked) in zip(blocks, owners))]
+    amount = lambda n: before[n.last] - before[n.first]
+    main = next((n for n in nodes if n.tag == "main" and amount(n)), None)
+    articles = [n for n in nodes if n.tag == "article" and amount(n)]
+    if main is not None:
+        articles = [n for n in articles if main.first <= n.first and n.last <= main.last]
+    longest = max(map(amount, articles), default=0)
+    articles = [n for n in articles if 5 * amount(n) >= longest]
+    chief = [n for n in (main, *articles[:1]) if n is not None]
+    around_chief = {up for n in chief for up in _up(n.parent)}
+    around = set(around_chief)
+    for n in articles:
+        for up in _up(n.parent):
+            if up in around:
+                break
+            around.add(up)
+    # A teaser may be the only article element: most of the text then counts in the whole page.
+    scope = next((n for n in reversed(chief) if 10 * amount(n) >= before[-1]), nodes[0])
+    edges = [0] * (len(blocks) + 1)
+    for n in named:
+        if n in around_chief or not OTHER_TEXT.search(n.named) and (
+                n in around or 2 * amount(n) > amount(scope) and scope in _up(n)):
+            continue
+        edges[n.first] += 1
+        edges[n.last] -= 1
+    return [depth > 0 for depth in accumulate(edges[:-1])]
+
+
+def _best(nodes: list[Node], blocks: list[str], owners: list[tuple[Node, int]], out: list[bool]) -> list[str]:
+    """The blocks of the best container and of the siblings worth keeping, without those that are `out`."""
     if not blocks:
         return []
-    for text, (owner, linked) in zip(blocks, owners):
+    for text, (owner, linked), left_out in zip(blocks, owners, out):
+        if left_out:
+            continue
         points = 1 + min(len(text) / 100, 3) + text.count(",")
         share = 1.0
         holder = owner.parent if owner.tag in ("p", "pre", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td") else owner
@@ -162,7 +220,7 @@ def _best(nodes: list[Node], blocks: list[str], owners: list[tuple[Node, int]])
         kept += [n for n in nodes if n.parent is best.parent and n is not best and n.chars
                  and (score(n) >= enough or n.tag in ("h1", "p") and 3 * n.linked < n.chars)]
     kept.sort(key=lambda n: n.first)
-    return [b for n in kept for b in blocks[n.first:n.last]]
+    return [blocks[i] for n in kept for i in range(n.first, n.last) if not out[i]]
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", html: str = "html", keep: Sequence[str] = ()) -> DataFrame:

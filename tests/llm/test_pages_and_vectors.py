@@ -17,6 +17,24 @@ def test_article_text_without_the_rest():
     assert main_text(PAGE) == "\n".join(["Head & line", LONG.strip(), "Second part bold", "one", "two"])
 
 
+def test_wrappers_named_after_a_sidebar_keep_their_article():
+    side = f'<div class="sidebar"><p>{LONG}</p></div>'
+    text = LONG.strip()
+    for name in ("content-sidebar-wrap", "site has-sidebar", "comments-open"):
+        for tag in ("article", "main"):
+            assert main_text(f'<div class="{name}"><{tag}><p>{LONG}</p></{tag}>{side}</div><p>Imprint</p>') == text
+    assert main_text(f'<main><div class="has-sidebar"><article><p>{LONG}</p></article></div>{side}</main>') == text
+    assert text in main_text(f'<div class="has-sidebar"><p>{LONG}</p></div><div>Imprint</div>')
+    assert main_text(f'<div class="widget"><p>{LONG}</p></div><div class="widget"><p>{LONG}</p></div>') == f"{text}\n{text}"
+
+
+def test_long_comments_do_not_replace_the_article():
+    replies = f"<p>{LONG}</p>" * 9
+    for comments in (f'<div id="comments">{replies}</div>', f'<div id="comments"><article>{replies}</article></div>'):
+        assert main_text(f"<article><p>{LONG * 3}</p></article>{comments}") == (LONG * 3).strip()
+        assert main_text(f'<div class="has-sidebar"><article><p>{LONG * 3}</p></article>{comments}</div>') == (LONG * 3).strip()
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "u", 3), (2, "", "u", 3), (3, "plain words", "u", 3), (4, "<p>open <b", "u", 3), (5, "</div></p><div>" * 50, "u", 3), (6, "<nav>menu</nav>", "u", 3)]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string, n_chars int")
