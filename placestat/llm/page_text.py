@@ -2,7 +2,8 @@
 
 Each paragraph earns points for its length and commas and passes them to its
 ancestors, less to distant ones; a container's points shrink by the share of
-its text that stands in links.  The best container is kept with those of its
+its text that stands in links.  The best container is kept with the whole
+article or main element around it, except for lists of links, and with those
 siblings that score nearly as well.  Navigation, forms, adverts, comments and
 the like are dropped first, by element and by class or id.  Layout wrappers
 are often named after what stands beside the article (`has-sidebar`), so a
@@ -27,6 +28,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCK = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 "
                   "h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul "
                   "footer nav aside form".split())
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements that no attribute drops.
 ARTICLE = frozenset(("html", "body", "article", "main"))
 # What an open element's end is implied by.
@@ -62,7 +64,7 @@ class Node:
 
 def unseen(tag: str, attributes: str, inside: set[str]) -> bool:
     """Whether an element is left out with all that it holds, whatever its name."""
-    if tag in DROPPED or tag == "header" and "article" not in inside:
+    if tag in DROPPED or tag == "header" and not inside & {"article", "main"}:
         return True
     return tag not in ARTICLE and bool(HIDDEN.search(attributes))
 
@@ -197,7 +199,7 @@ def _out_by_name(nodes: list[Node], blocks: list[str], owners: list[tuple[Node,
 
 
 def _best(nodes: list[Node], blocks: list[str], owners: list[tuple[Node, int]], out: list[bool]) -> list[str]:
-    """The blocks of the best container and of the siblings worth keeping, without those that are `out`."""
+    """The blocks of the best container, the article around it and the siblings worth keeping, without those that are `out`."""
     if not blocks:
         return []
     for text, (owner, linked), left_out in zip(blocks, owners, out):
@@ -205,7 +207,7 @@ def _best(nodes: list[Node], blocks: list[str], owners: list[tuple[Node, int]],
             continue
         points = 1 + min(len(text) / 100, 3) + text.count(",")
         share = 1.0
-        holder = owner.parent if owner.tag in ("p", "pre", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td") else owner
+        holder = owner.parent if owner.tag in HEADINGS or owner.tag in ("p", "pre", "li", "td") else owner
         for up in _up(owner):
             up.chars += len(text)
             up.linked += min(linked, len(text))
@@ -215,12 +217,28 @@ def _best(nodes: list[Node], blocks: list[str], owners: list[tuple[Node, int]],
     score = lambda n: n.points * (1 - n.linked / max(1, n.chars))
     best = max((n for n in nodes if n.chars), key=score)
     enough = max(10.0, score(best) * 0.2)
-    kept = [best]
-    if best.parent is not None:
-        kept += [n for n in nodes if n.parent is best.parent and n is not best and n.chars
+    around = list(_up(best))
+    whole = next((n for n in reversed(around) if n.tag in ("article", "main")), best)
+    kept = [whole]
+    if whole.parent is not None:
+        kept += [n for n in nodes if n.parent is whole.parent and n is not whole and n.chars
                  and (score(n) >= enough or n.tag in ("h1", "p") and 3 * n.linked < n.chars)]
     kept.sort(key=lambda n: n.first)
-    return [blocks[i] for n in kept for i in range(n.first, n.last) if not out[i]]
+    path = set(around)
+
+    def in_links(i: int) -> bool:
+        """Whether a block beside the best container is mostly links, as is the element it stands in."""
+        owner, linked = owners[i]
+        if best.first <= i < best.last or 2 * linked <= len(blocks[i]):
+            return False
+        beside = None
+        for up in _up(owner):
+            if up in path:
+                break
+            beside = up
+        return beside is None or beside.tag not in HEADINGS and 2 * beside.linked > beside.chars
+
+    return [blocks[i] for n in kept for i in range(n.first, n.last) if not out[i] and not (n is whole and in_links(i))]
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", html: str = "html", keep: Sequence[str] = ()) -> DataFrame:

@@ -35,6 +35,17 @@ def test_long_comments_do_not_replace_the_article():
         assert main_text(f'<div class="has-sidebar"><article><p>{LONG * 3}</p></article>{comments}</div>') == (LONG * 3).strip()
 
 
+def test_article_is_kept_whole_around_its_longest_part():
+    links = "<ul><li><a href=/a>Other story</a><li><a href=/b>One more story</a></ul>"
+    for tag in ("article", "main"):
+        for inner in ("div", "section"):
+            page = (f"<body><{tag}><header><h1>Title</h1></header><div>Short lead</div><h2><a href=#x>Part</a></h2>"
+                    f"<{inner}>{f'<p>{LONG}</p>' * 5}</{inner}>bare words<h3>List</h3><ul><li>one<li>two</ul><table><tr><td>cell</table>"
+                    f"<blockquote>Quote</blockquote>{links}<section><p>The end</p></section></{tag}><div>Imprint</div>")
+            assert main_text(page).split("\n") == ["Title", "Short lead", "Part", *[LONG.strip()] * 5, "bare words", "List", "one", "two",
+                                                   "cell", "Quote", "The end"]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "u", 3), (2, "", "u", 3), (3, "plain words", "u", 3), (4, "<p>open <b", "u", 3), (5, "</div></p><div>" * 50, "u", 3), (6, "<nav>menu</nav>", "u", 3)]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string, n_chars int")
