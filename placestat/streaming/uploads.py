@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,25 +147,39 @@ def _land_rows(store: SnapshotStore):
     return write
 
 
+def _load_landed(store: SnapshotStore, loaded_at: datetime | None) -> DataFrame:
+    """Load every stored manifest whose rows have landed with the same job as
+    the batch load, which skips uploads already applied.  Those are passed
+    too, so that a late, lower upload can be folded in order together with them."""
+    spark = store.spark
+    try:
+        rows = spark.read.schema(schema_of("sheet_rows")).parquet(f"{store.root}/landed_rows")
+    except AnalysisException:  # no row has landed yet
+        rows = spark.createDataFrame([], schema_of("sheet_rows"))
+    seen = store.read("upload_manifests") if store.has("upload_manifests") else \
+        spark.createDataFrame([], schema_of("upload_batches"))
+    return ingest(store, rows.join(seen.select("upload_seq"), "upload_seq", "left_semi"), seen, loaded_at)
+
+
 def _apply_uploads(store: SnapshotStore, loaded_at: datetime | None):
-    """foreachBatch writer for the manifest stream: load the batch's uploads
-    (in sequence order) with the same job as the batch load; uploads already
-    applied are skipped by the load itself."""
+    """foreachBatch writer for the manifest stream: add the batch to the
+    stored manifests, applied or waiting for their rows, and load them."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = store.spark.read.schema(schema_of("sheet_rows")).parquet(f"{store.root}/landed_rows")
-        if store.has("applied_uploads"):
-            # Manifests applied before are passed too, so that a late, lower
-            # upload can be folded in order together with them.
+        if store.has("upload_manifests"):
             seen = store.read("upload_manifests")
             batch = seen.unionByName(batch.select(*seen.columns)).dropDuplicates(["upload_seq"])
         store.commit({"upload_manifests": batch})
-        ingest(store, rows.join(batch.select("upload_seq"), "upload_seq", "left_semi"), batch, loaded_at)
+        _load_landed(store, loaded_at)
     return write
 
 
 def stream_ingest_uploads(spark: SparkSession, folder: str, store: SnapshotStore,
                           max_files: int | None = None, loaded_at: datetime | None = None) -> DataFrame:
-    """Ingest uploads as files arrive; same end state and counts as `ingest`."""
+    """Ingest uploads as files arrive; same end state and counts as `ingest`.
+
+    A manifest may arrive before its rows: it waits in the store, also over
+    several runs, until they land.
+    """
     land = (stream_table(spark, folder, "sheet_rows", max_files).writeStream
             .option("checkpointLocation", f"{store.root}/checkpoints/landed_rows")
             .foreachBatch(_land_rows(store)).trigger(availableNow=True).start())
@@ -173,4 +188,5 @@ def stream_ingest_uploads(spark: SparkSession, folder: str, store: SnapshotStore
              .option("checkpointLocation", f"{store.root}/checkpoints/applied")
              .foreachBatch(_apply_uploads(store, loaded_at)).trigger(availableNow=True).start())
     _run(apply)
-    return store.read("load_log").orderBy("upload_seq", "upload_type")
+    # Rows that landed without a new manifest belong to uploads still waiting.
+    return _load_landed(store, loaded_at).orderBy("upload_seq", "upload_type")

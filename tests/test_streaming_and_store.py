@@ -94,6 +94,28 @@ def test_streamed_load_with_restart_equals_batch_load(spark, small, store_root):
     assert _rows(store.read("placements").drop("placement_id")) == want_offers
 
 
+def test_rows_that_arrive_runs_after_their_manifest_are_loaded(spark, small, store_root):
+    src, later = os.path.join(store_root, "incoming"), os.path.join(store_root, "later")
+    os.makedirs(later)
+    rows = _split(small, src, "sheet_rows", 2)
+    manifests = _split(small, src, "upload_batches", 2)
+    hidden = [*rows, manifests[1]]
+    for i, p in enumerate(hidden):
+        os.rename(p, os.path.join(later, str(i)))
+    store = SnapshotStore(spark, os.path.join(store_root, "stream"), base=small)
+    # Manifests alone, one file a run; then rows alone.
+    assert _rows(uploads.stream_ingest_uploads(spark, src, store, loaded_at=WHEN)) == []
+    os.rename(os.path.join(later, "2"), manifests[1])
+    assert _rows(uploads.stream_ingest_uploads(spark, src, store, loaded_at=WHEN)) == []
+    for i, p in enumerate(rows):
+        os.rename(os.path.join(later, str(i)), p)
+    log = uploads.stream_ingest_uploads(spark, src, store, loaded_at=WHEN)
+    t = load_tables(spark, small)
+    want = t["upload_batches"].join(t["sheet_rows"], "upload_seq", "left_semi").select("upload_seq")
+    assert _rows(store.read("applied_uploads")) == _rows(want)
+    assert log.count() > 0
+
+
 def test_out_of_order_upload_is_folded_in_order(spark, small, store_root):
     t = load_tables(spark, small)
     batch_store = SnapshotStore(spark, os.path.join(store_root, "batch"), base=small)
