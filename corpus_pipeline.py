@@ -21,9 +21,13 @@ from placestat.llm.simhash import near_duplicates
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter; fill in languages that are missing."""
+    """Drop documents without a letter; fill in languages that are missing.
+
+    They stay missing if no document has one to learn from.
+    """
     found = identify_languages(docs, docs, keep=[c for c in docs.columns if c != "doc_id"])
-    return found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    known = F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))
+    return found.filter(F.col("text").rlike(r"\p{L}")).withColumn("lang", known).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
