@@ -148,7 +148,8 @@ def ingest(store: SnapshotStore, sheet_rows: DataFrame, upload_batches: DataFram
     if oldest_pending is None:
         return log
     t = store.tables()
-    if newest_applied is not None and oldest_pending < newest_applied:
+    fold_again = newest_applied is not None and oldest_pending < newest_applied
+    if fold_again:
         # An upload arrived after a later one was applied.  Merge rules are
         # order-sensitive, so fold every upload again from the base tables;
         # this is exact and only happens for out-of-order arrivals.
@@ -157,7 +158,7 @@ def ingest(store: SnapshotStore, sheet_rows: DataFrame, upload_batches: DataFram
         log = spark.createDataFrame([], LOG_SCHEMA)
         applied = spark.createDataFrame([], "upload_seq bigint")
     reports = {name: store.read(name) for name in ("quarantined_rows", "rejected_files")
-               if store.has(name) and not log.isEmpty()}
+               if store.has(name) and not fold_again}
     rows = sheet_rows.join(pending.select("upload_seq"), "upload_seq", "left_semi")
     plan = LoadPlan(rows, pending, rules)
     frames = loaded_tables(t, plan, rows, loaded_at, reports)

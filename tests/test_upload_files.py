@@ -109,3 +109,12 @@ def test_runs_in_order_end_as_one_load_of_the_same_rows(spark, small):
     turned = {r.upload_seq for r in stepwise.read("rejected_files").collect()}
     assert {r.file_id for r in report if r.status == "rejected"} == turned
     assert stepwise.has("placement_overview")
+
+
+def test_reports_stay_when_every_earlier_upload_was_rejected(spark, small):
+    files = spark.createDataFrame([(i, f"{i}.csv", 2024, 1, b"a\nb\n") for i in (1, 2)], FILES)
+    rows = readable_rows(decode_files(files))
+    store = SnapshotStore(spark, new_run_root(spark, "rejected"), base=small)
+    for last in (1, 2):
+        ingest(store, rows, files.filter(F.col("file_id") <= last).withColumnRenamed("file_id", "upload_seq"))
+        assert {r.upload_seq for r in store.read("rejected_files").collect()} == set(range(1, last + 1))
