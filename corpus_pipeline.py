@@ -30,8 +30,28 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.filter(F.col("text").rlike(r"\p{L}")).withColumn("lang", known).select(docs.columns)
 
 
+def distinct_ids(docs: DataFrame) -> DataFrame:
+    """One row per id, with every text kept.
+
+    Repeated rows become one.  A text without an id, or with the id of another
+    text, gets one made from its hash, above 2^62: in a group of near copies,
+    documents with an id of their own come first.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return docs
+    digest = F.xxhash64("text")
+    made = digest.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    given = docs.filter(F.col("doc_id").isNotNull())
+    repeated = given.groupBy("doc_id").agg(F.min(digest).alias("_first"), F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    given = given.join(repeated, "doc_id", "left").withColumn(
+        "doc_id", F.when(F.col("_first") != digest, made).otherwise(F.col("doc_id"))).select(docs.columns)
+    missing = docs.filter(F.col("doc_id").isNull()).withColumn("doc_id", made)
+    return materialize(given.unionByName(missing).dropDuplicates(["doc_id"]), "distinct-ids")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    docs = distinct_ids(docs)
     found = near_duplicates(docs, shingle=4, distance=4)
     return docs.join(found.filter("doc_id = component").select("doc_id"), "doc_id", "left_semi")
 
