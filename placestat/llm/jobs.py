@@ -15,9 +15,11 @@ from placestat.llm.licences import scan_licences
 from placestat.llm.page_text import extract_text
 from placestat.llm.repeats import remove_repeats
 from placestat.llm.simhash import near_duplicates
+from placestat.llm.token_counts import count_tokens
 from placestat.llm.toxicity import score_toxicity
 from placestat.llm.urls import Rule, judge_urls
 from placestat.llm.vectors import near_vectors
+from placestat.llm.whitening import whiten
 
 URL_RULES = (Rule("org", "/", True), Rule("example.org", "/es/", False), Rule("example.org", "/en/1", False),
              Rule("com", "/fr/", True), Rule("com", "/de/", False))
@@ -100,3 +102,18 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier document has too."""
     return remove_repeats(table(spark, folder, "documents"), size=50, keep_text=False)
+
+
+def document_token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than `limit` tokens.
+
+    `vocabulary` is a tokenizer file; by default word_bpe_49k.json in TOKENIZER_DIR.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = count_tokens(table(spark, folder, "documents"), read_vocabulary(spark, path))
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 32 directions in which they vary most, with variance 1 in each."""
+    return whiten(table(spark, folder, "embeddings"), components=32)
