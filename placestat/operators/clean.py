@@ -23,11 +23,6 @@ ROW_KEY = ["upload_seq", "sheet_index", "row_no"]
 TYPE_RANK = {"placements": 1, "fmml": 2, "khub": 3}
 
 
-def unique_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Drop repeated copies of a raw row (same upload, sheet and row number)."""
-    return sheet_rows.dropDuplicates(ROW_KEY)
-
-
 # Routing ------------------------------------------------------------------
 
 def route_sheets(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -179,14 +174,17 @@ def check_required_columns(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES,
         "upload_seq", "upload_type", "missing", (~F.col("_bad")).alias("file_ok"))
 
 
-def rejected_files(sheet_rows: DataFrame, upload_batches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def rejected_files(sheet_rows: DataFrame, upload_batches: DataFrame, rules: Rules = DEFAULT_RULES,
+                   normalized: DataFrame | None = None, checked: DataFrame | None = None) -> DataFrame:
     """Each routed sheet that lacks required columns: those missing and those present.
 
     A column known by an alias is listed under its target's name unless the
     sheet has the target too.
     """
-    norm = normalize_sheet_rows(sheet_rows, rules, with_names=True)
-    lacking = check_required_columns(sheet_rows, rules, norm).filter(F.size("missing") > 0)
+    norm = normalized if normalized is not None else normalize_sheet_rows(sheet_rows, rules, with_names=True)
+    checked = checked if checked is not None else check_required_columns(sheet_rows, rules, norm)
+    lacking = checked.filter(F.size("missing") > 0)
+    norm = norm.join(lacking.select("upload_seq").distinct(), "upload_seq", "left_semi")
     sheets = routed_rows(sheet_rows, rules, norm).select("upload_seq", "sheet_index", "upload_type").distinct()
     names = norm.groupBy("upload_seq", "sheet_index").agg(F.array_distinct(F.flatten(F.collect_set("_names"))).alias("h"))
     titles = sheet_rows.groupBy("upload_seq", "sheet_index").agg(F.min("sheet_name").alias("sheet_name"))
@@ -301,14 +299,16 @@ def _text(name: str) -> Column:
 
 
 def candidate_rows(sheet_rows: DataFrame, upload_batches: DataFrame,
-                   rules: Rules = DEFAULT_RULES, normalized: DataFrame | None = None) -> DataFrame:
+                   rules: Rules = DEFAULT_RULES, normalized: DataFrame | None = None,
+                   checked: DataFrame | None = None) -> DataFrame:
     """Routed rows with every typed value a load needs, the screening
     disposition and whether their file passes the column check (`file_ok`);
     the basis of quarantine and staging.  Rows whose upload is not in
     `upload_batches` have no graduating year and cannot be staged."""
     norm = normalized if normalized is not None else normalize_sheet_rows(sheet_rows, rules, with_names=True)
     r = routed_rows(sheet_rows, rules, norm)
-    r = r.join(check_required_columns(sheet_rows, rules, norm).select("upload_seq", "file_ok").distinct(), "upload_seq")
+    checked = checked if checked is not None else check_required_columns(sheet_rows, rules, norm)
+    r = r.join(checked.select("upload_seq", "file_ok").distinct(), "upload_seq")
     t = F.col("upload_type")
     up = upload_batches.select("upload_seq", "passout_year")
     # Values used by several output columns are computed once, as columns,

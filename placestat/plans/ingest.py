@@ -6,12 +6,14 @@ one audit row per loaded sheet, refreshes the two stored summaries and
 publishes everything in one manifest, with the rows and files it rejected
 and why.  The per-sheet counts of every applied
 upload are kept in a `load_log` table of the same version, so a restart
-skips uploads already applied and still reports all of them.
+skips uploads already applied and still reports all of them.  The accepted
+rows are kept too, so that late uploads can take their turn.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -19,8 +21,10 @@ from pyspark.sql import functions as F
 
 from placestat.config import DEFAULT_RULES, Rules
 from placestat.operators import clean, merge
+from placestat.operators.deletes import clear_year
 from placestat.operators.ids import assign_ids, max_id
 from placestat.operators.views import branch_placement_summary_view, placement_overview_view
+from placestat.plans.replay import ITEMS, KEY, changes_between, keyed, replay
 from placestat.plans.store import SnapshotStore
 from placestat.schemas import columns_of
 from placestat.sources.sheets import decode_files, readable_rows
@@ -55,7 +59,9 @@ class LoadPlan:
         # checkpoint folder instead of being recomputed per branch.
         normalized = clean.normalize_sheet_rows(sheet_rows, rules, with_names=True).persist(
             StorageLevel.MEMORY_AND_DISK)
-        cands = clean.candidate_rows(sheet_rows, upload_batches, rules, normalized)
+        self.checked = clean.check_required_columns(sheet_rows, rules, normalized).checkpoint()
+        self.turned_away = clean.rejected_files(sheet_rows, upload_batches, rules, normalized, self.checked).checkpoint()
+        cands = clean.candidate_rows(sheet_rows, upload_batches, rules, normalized, self.checked)
         judged = cands.withColumn(
             "reasons", F.when((F.col("disposition") == "ok")
                               | ((F.col("upload_type") == "khub") & (F.col("disposition") == "no_offer")),
@@ -119,66 +125,135 @@ def summaries(t: Tables) -> dict[str, DataFrame]:
             "branch_placement_summary": branch_placement_summary_view(t)}
 
 
-def publish_with_summaries(store: SnapshotStore, frames: dict[str, DataFrame]) -> int:
+def publish_with_summaries(store: SnapshotStore, frames: dict[str, DataFrame],
+                           more: dict[str, DataFrame] | None = None) -> int:
     """Write changed tables, recompute both summaries from them, and publish
-    tables and summaries together in one version."""
+    tables and summaries together in one version.  Rows of `more` are
+    appended to the tables they are named for."""
     version = store.next_version()
     written = store.stage(version, frames)
     current = store.tables()
     fresh = {n: store._read_path(n, p) for n, p in written.items()}
     t = current.with_tables(**fresh)
     written.update(store.stage(version, summaries(t)))
+    written.update(store.appended(store.stage(version, more or {})))
     return store.publish(version, written)
 
 
+def _arrivals(sheet_rows: DataFrame, upload_batches: DataFrame) -> DataFrame:
+    """Uploads of which rows have arrived, with how many."""
+    counts = sheet_rows.groupBy("upload_seq").agg(F.count(F.lit(1)).alias("raw_rows"))
+    return upload_batches.join(counts, "upload_seq")
+
+
 def ingest(store: SnapshotStore, sheet_rows: DataFrame, upload_batches: DataFrame,
            loaded_at: datetime | None = None) -> DataFrame:
     """Apply every upload of `upload_batches` not applied yet; return the
-    per-sheet counts of all applied uploads."""
+    per-sheet counts of all applied uploads.
+
+    An upload none of whose rows have arrived stays pending.  One that comes
+    after a newer one, or gains rows after it was applied, changes the stored
+    tables as if it had come whole and in its turn (`replay`).
+    """
     loaded_at = loaded_at or datetime.now()
     rules = store.rules
     spark = store.spark
     log = store.read("load_log") if store.has("load_log") else spark.createDataFrame([], LOG_SCHEMA)
     applied = store.read("applied_uploads") if store.has("applied_uploads") else \
-        spark.createDataFrame([], "upload_seq bigint")
-    # An upload whose rows have not arrived yet stays pending.
-    pending = upload_batches.join(applied, "upload_seq", "left_anti").join(sheet_rows, "upload_seq", "left_semi")
-    newest_applied = applied.agg(F.max("upload_seq")).collect()[0][0]
-    oldest_pending = pending.agg(F.min("upload_seq")).collect()[0][0]
-    if oldest_pending is None:
+        spark.createDataFrame([], "upload_seq bigint, raw_rows bigint")
+    done = applied.withColumnRenamed("raw_rows", "_rows")
+    pending = _arrivals(sheet_rows, upload_batches).join(done, "upload_seq", "left").filter(
+        F.col("_rows").isNull() | (F.col("_rows") < F.col("raw_rows"))).checkpoint()
+    span = pending.agg(F.min("upload_seq"), F.count("_rows")).first()
+    if span[0] is None:
         return log
-    t = store.tables()
-    fold_again = newest_applied is not None and oldest_pending < newest_applied
-    if fold_again:
-        # An upload arrived after a later one was applied.  Merge rules are
-        # order-sensitive, so fold every upload again from the base tables;
-        # this is exact and only happens for out-of-order arrivals.
-        t = SnapshotStore(spark, store.root + "/_unused", base=store.base, rules=rules).tables()
-        pending = pending.unionByName(upload_batches.join(applied, "upload_seq", "left_semi"))
-        log = spark.createDataFrame([], LOG_SCHEMA)
-        applied = spark.createDataFrame([], "upload_seq bigint")
-    reports = {name: store.read(name) for name in ("quarantined_rows", "rejected_files")
-               if store.has(name) and not fold_again}
+    newest = applied.agg(F.max("upload_seq")).first()[0]
+    late = newest is not None and span[0] <= newest
+    again = pending.filter("_rows is not null").select("upload_seq")
     rows = sheet_rows.join(pending.select("upload_seq"), "upload_seq", "left_semi")
-    plan = LoadPlan(rows, pending, rules)
-    frames = loaded_tables(t, plan, rows, loaded_at, reports)
-    frames["load_log"] = log.unionByName(plan.counts())
-    frames["applied_uploads"] = applied.unionByName(pending.select("upload_seq"))
-    publish_with_summaries(store, frames)
+    plan = LoadPlan(rows, pending.drop("_rows", "raw_rows"), rules)
+
+    def kept(name: str) -> DataFrame:
+        """A table's rows of other uploads than those loaded again."""
+        old = store.read(name)
+        return old.join(again, "upload_seq", "left_anti") if span[1] else old
+
+    reports = {name: kept(name) for name in ("quarantined_rows", "rejected_files") if store.has(name)}
+    replaced = None
+    if late:
+        accepted = kept("accepted_rows").unionByName(plan.staged())
+        touched = plan.staged() if not span[1] else plan.staged().unionByName(
+            store.read("accepted_rows").join(again, "upload_seq", "left_semi"))
+        replaced = replay(store, accepted, touched, loaded_at)
+    frames = loaded_tables(store.tables(), plan, loaded_at, reports, replaced)
+    frames["load_log"] = (log.join(again, "upload_seq", "left_anti") if span[1] else log).unionByName(plan.counts())
+    frames["applied_uploads"] = applied.join(again, "upload_seq", "left_anti").unionByName(pending.select("upload_seq", "raw_rows"))
+    if span[1]:
+        frames["accepted_rows"] = accepted
+        publish_with_summaries(store, frames)
+    else:
+        publish_with_summaries(store, frames, {"accepted_rows": plan.staged()})
     return store.read("load_log")
 
 
-def loaded_tables(t: Tables, plan: LoadPlan, rows: DataFrame, loaded_at: datetime,
-                  reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Tables after a load: data, history, and earlier `reports` with what this load rejects."""
-    frames = merged_tables(t, plan.staged(), loaded_at, plan.rules)
+def loaded_tables(t: Tables, plan: LoadPlan, loaded_at: datetime, reports: dict[str, DataFrame],
+                  replaced: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Tables after a load: data (`replaced` if given), history, and earlier `reports` with what this load rejects."""
+    frames = dict(replaced or merged_tables(t, plan.staged(), loaded_at, plan.rules))
     frames["upload_history"] = append_history(t["upload_history"], plan.history_rows(), loaded_at)
-    for name, new in (("quarantined_rows", plan.rejected),
-                      ("rejected_files", clean.rejected_files(rows, plan.batches, plan.rules))):
+    for name, new in (("quarantined_rows", plan.rejected), ("rejected_files", plan.turned_away)):
         frames[name] = reports[name].unionByName(new) if name in reports else new
     return frames
 
 
+def withdraw(store: SnapshotStore, upload_seq: int) -> DataFrame:
+    """Take back one applied upload; the data tables become what the other uploads give.
+
+    Returns per table: rows_before, removed, changed and rows_after.  The
+    upload counts as not applied afterwards: a load that still finds it
+    among its manifests applies it again, in its old place.
+    """
+    mine = F.col("upload_seq") == upload_seq
+    accepted, before = store.read("accepted_rows"), store.tables()
+    wrong = accepted.filter(mine)
+    frames = replay(store, accepted.filter(~mine), wrong, datetime.now())
+    for name in ("accepted_rows", "applied_uploads", "load_log", "quarantined_rows", "rejected_files"):
+        frames[name] = store.read(name).filter(~mine)
+    publish_with_summaries(store, frames)
+    after, students = store.tables(), wrong.select("roll_no").distinct()
+    changes = changes_between(before, after, students)
+    counts = []
+    for name in ITEMS:
+        left = keyed(name, after[name].join(students, "roll_no", "left_semi")).select(*KEY)
+        changed = changes.filter(F.col("table_name") == name).select(*KEY).distinct().join(left, KEY, "left_semi")
+        sizes = [df.agg(F.count(F.lit(1))).scalar() for df in (before[name], after[name], changed)]
+        counts.append(store.spark.range(1).select(
+            F.lit(name).alias("table_name"), sizes[0].alias("rows_before"), (sizes[0] - sizes[1]).alias("removed"),
+            sizes[2].alias("changed"), sizes[1].alias("rows_after")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def rebuild(store: SnapshotStore, passout_year: int, loaded_at: datetime | None = None) -> DataFrame:
+    """Clear a graduating year and load its uploads afresh, in one version.
+
+    Returns per table: rows_before, deleted, inserted and rows_after.
+    Students of other years whom the uploads name keep their year.
+    """
+    loaded_at = loaded_at or datetime.now()
+    t = store.tables()
+    cleared = clear_year(t, passout_year, "all")
+    batches = t["upload_batches"].filter(F.col("passout_year") == passout_year)
+    plan = LoadPlan(t["sheet_rows"].join(batches.select("upload_seq"), "upload_seq", "left_semi"), batches, store.rules)
+    publish_with_summaries(store, loaded_tables(t.with_tables(**cleared), plan, loaded_at, {}))
+    counts = []
+    for name in (*ITEMS, "upload_history"):
+        before, left, after = (df.agg(F.count(F.lit(1))).scalar() for df in (t[name], cleared[name], store.read(name)))
+        counts.append(store.spark.range(1).select(
+            F.lit(name).alias("table_name"), before.alias("rows_before"), (before - left).alias("deleted"),
+            (after - left).alias("inserted"), after.alias("rows_after")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def load_files(store: SnapshotStore, files: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Load the uploaded files that `store` has not seen; return what became of every file so far.
 
@@ -200,9 +275,9 @@ def load_files(store: SnapshotStore, files: DataFrame, loaded_at: datetime | Non
     batches = new.select(F.col("file_id").alias("upload_seq"), "file_name", "passout_year", "uploaded_by")
     plan = LoadPlan(rows, batches, store.rules)
     reports = {name: store.read(name) for name in ("quarantined_rows", "rejected_files") if store.has(name)}
-    frames = loaded_tables(store.tables(), plan, rows, loaded_at, reports)
+    frames = loaded_tables(store.tables(), plan, loaded_at, reports)
     broken = decoded.filter(F.col("error").isNotNull()).select("file_id", F.lit("unreadable").alias("_broken")).distinct()
-    turned = clean.check_required_columns(rows, store.rules).filter(~F.col("file_ok")).select(
+    turned = plan.checked.filter(~F.col("file_ok")).select(
         F.col("upload_seq").alias("file_id"), F.lit("rejected").alias("_turned")).distinct()
     counts = plan.counts().groupBy(F.col("upload_seq").alias("file_id")).agg(
         *[F.sum(c).alias(c) for c in ("rows", "added", "skipped")])

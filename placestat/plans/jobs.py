@@ -318,6 +318,68 @@ def ingest_uploads(spark: SparkSession, folder: str, store_root: str | None = No
     return ingest(store, t["sheet_rows"], t["upload_batches"]).orderBy("upload_seq", "upload_type")
 
 
+def upload_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every student and offer value that an upload sets, with the value it replaces."""
+    from placestat.operators.change_log import upload_change_log as changes
+    t = _t(spark, folder)
+    return changes(t, _load_plan(t).staged())
+
+
+def _upload_store(spark: SparkSession, folder: str, label: str, upload_seq: int | None, first: bool, root: str | None):
+    """(store, raw rows, manifests, upload): by default a fresh store that has loaded all uploads, or (`first` False) all others."""
+    from placestat.plans.ingest import ingest
+    store = _store(spark, folder, label, root)
+    t = load_tables(spark, folder, ["sheet_rows", "upload_batches"])
+    rows, batches = t["sheet_rows"], t["upload_batches"]
+    if upload_seq is None:
+        from pyspark.sql import functions as F
+        upload_seq = batches.agg(F.min("upload_seq")).first()[0]
+    if root is None:
+        ingest(store, rows, batches if first else batches.filter(batches.upload_seq != upload_seq))
+    return store, rows, batches, upload_seq
+
+
+def apply_late_upload(spark: SparkSession, folder: str, upload_seq: int | None = None, store_root: str | None = None) -> DataFrame:
+    """Load an upload after newer ones, as if it had come in its turn, and return the values that this changes.
+
+    By default the upload with the smallest number, into a fresh store that
+    has loaded all others.
+    """
+    from placestat.plans.ingest import ingest
+    from placestat.plans.replay import changes_between
+    store, rows, batches, late = _upload_store(spark, folder, "late-upload", upload_seq, False, store_root)
+    before = store.tables()
+    ingest(store, rows, batches.filter(batches.upload_seq == late))
+    accepted = store.read("accepted_rows")
+    return changes_between(before, store.tables(), accepted.filter(accepted.upload_seq == late).select("roll_no").distinct())
+
+
+def withdraw_upload(spark: SparkSession, folder: str, upload_seq: int | None = None, store_root: str | None = None) -> DataFrame:
+    """Take back one upload, by default the one with the smallest number, and count what goes and what changes."""
+    from placestat.plans.ingest import withdraw
+    store, _, _, wrong = _upload_store(spark, folder, "withdraw-upload", upload_seq, True, store_root)
+    return withdraw(store, wrong)
+
+
+def rebuild_cohort(spark: SparkSession, folder: str, passout_year: int = 2024) -> DataFrame:
+    """Replace a graduating year: clear it and load its uploads afresh, published together."""
+    from placestat.plans.ingest import rebuild
+    return rebuild(_store(spark, folder, "rebuild-cohort"), passout_year)
+
+
+def match_unnumbered_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered students behind the KHUB rows of `upload_files` that have no roll number."""
+    from placestat.operators.matching import match_unnumbered_rows as match
+    files = spark.read.parquet(f"{folder}/upload_files.parquet").withColumnRenamed("file_id", "upload_seq")
+    found = match(read_sheet_files(spark, folder), files, load_tables(spark, folder, ["students"]).students)
+    return found.withColumnRenamed("upload_seq", "file_id")
+
+
+def programme_effect(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.operators.effect import programme_effect as effect
+    return effect(_t(spark, folder))
+
+
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sheet rows of every readable file in `upload_files`."""
     from placestat.plans.store import new_run_root
@@ -425,34 +487,37 @@ def _deleted_counts(store, before, names: list[str]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def purge_placeholder_offers(spark: SparkSession, folder: str) -> DataFrame:
-    from placestat.operators import deletes
+def _publish_deletion(store, frames: dict[str, DataFrame]) -> None:
+    """Publish tables without deleted rows, and which rows those were, so that late uploads don't bring them back."""
     from placestat.plans.ingest import publish_with_summaries
-    store = _store(spark, folder, "purge")
-    t = store.tables()
-    kept, counts = deletes.purge_placeholder_offers(t)
-    store.commit({"purged_offers": counts})
-    publish_with_summaries(store, {"placements": kept})
+    from placestat.plans.replay import deleted_rows
+    publish_with_summaries(store, frames, {"deletions": deleted_rows(store, frames)})
+
+
+def purge_placeholder_offers(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    from placestat.operators import deletes
+    store = _store(spark, folder, "purge", store_root)
+    kept, counts = deletes.purge_placeholder_offers(store.tables())
+    _publish_deletion(store, {"placements": kept, "purged_offers": counts})
     return store.read("purged_offers").orderBy("deleted", "company_name")
 
 
-def clear_year(spark: SparkSession, folder: str, passout_year: int = 2024, kind: str = "all") -> DataFrame:
+def clear_year(spark: SparkSession, folder: str, passout_year: int = 2024, kind: str = "all",
+               store_root: str | None = None) -> DataFrame:
     from placestat.operators import deletes
-    from placestat.plans.ingest import publish_with_summaries
-    store = _store(spark, folder, "clear-year")
+    store = _store(spark, folder, "clear-year", store_root)
     t = store.tables()
     frames = deletes.clear_year(t, passout_year, kind)
-    publish_with_summaries(store, frames)
+    _publish_deletion(store, frames)
     return _deleted_counts(store, t, list(frames))
 
 
-def drop_cohort(spark: SparkSession, folder: str, passout_year: int = 2024) -> DataFrame:
+def drop_cohort(spark: SparkSession, folder: str, passout_year: int = 2024, store_root: str | None = None) -> DataFrame:
     from placestat.operators import deletes
-    from placestat.plans.ingest import publish_with_summaries
-    store = _store(spark, folder, "drop-cohort")
+    store = _store(spark, folder, "drop-cohort", store_root)
     t = store.tables()
     frames = deletes.drop_cohort(t, passout_year)
-    publish_with_summaries(store, frames)
+    _publish_deletion(store, frames)
     return _deleted_counts(store, t, ["students", "placements", "fmml_participation",
                                       "khub_participation", "upload_history", "yearly_intake"])
 
@@ -471,8 +536,7 @@ def _intake_job(spark: SparkSession, folder: str, actions: tuple[str, ...], labe
         F.col("created_at").cast("timestamp_ntz"))
     failures = intake.failed_intake_edits(t.intake, t["intake_edits"].filter(F.col("action").isin(*actions)),
                                           t.rules)
-    store.commit({"intake_edit_failures": failures})
-    publish_with_summaries(store, {"yearly_intake": table})
+    publish_with_summaries(store, {"yearly_intake": table, "intake_edit_failures": failures})
     return store.read("yearly_intake").select("id", "passout_year", "college", "branch", "total_students")
 
 
@@ -525,19 +589,19 @@ def company_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming ---------------------------------------------------------------------
 
-def stream_upload_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_upload_counts(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     from placestat.streaming import uploads
-    return uploads.stream_upload_counts(spark, folder, _store(spark, folder, "stream-counts"))
+    return uploads.stream_upload_counts(spark, folder, _store(spark, folder, "stream-counts", store_root))
 
 
-def stream_daily_upload_volume(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_upload_volume(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     from placestat.streaming import uploads
-    return uploads.stream_daily_upload_volume(spark, folder, _store(spark, folder, "stream-days"))
+    return uploads.stream_daily_upload_volume(spark, folder, _store(spark, folder, "stream-days", store_root))
 
 
-def stream_ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_uploads(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     from placestat.streaming import uploads
-    return uploads.stream_ingest_uploads(spark, folder, _store(spark, folder, "stream-ingest"))
+    return uploads.stream_ingest_uploads(spark, folder, _store(spark, folder, "stream-ingest", store_root))
 
 
 # Learned estimates ---------------------------------------------------------------

@@ -88,10 +88,16 @@ class SnapshotStore:
         return name in paths
 
     def _read_path(self, name: str, path: str) -> DataFrame:
+        """The table at `path`: one folder, or several below each other if rows were appended."""
         if name in SCHEMAS:
             from placestat.schemas import schema_of
-            return self.spark.read.schema(schema_of(name)).parquet(path)
-        return self.spark.read.parquet(path)
+            return self.spark.read.schema(schema_of(name)).parquet(*path.split("\n"))
+        return self.spark.read.parquet(*path.split("\n"))
+
+    def appended(self, written: dict[str, str]) -> dict[str, str]:
+        """Paths of tables that keep their published rows and gain those just written."""
+        _, paths = self.manifest()
+        return {name: f"{paths[name]}\n{path}" if name in paths else path for name, path in written.items()}
 
     def tables(self, names=None) -> Tables:
         _, paths = self.manifest()
