@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from html import unescape
 from itertools import accumulate
 
@@ -44,41 +45,76 @@ UNWANTED = re.compile(
 OTHER_TEXT = re.compile(
     r"(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|popup|newsletter|comments?|disqus|respond|"
     r"replies|related|recommended)(?=$|[\s_-])", re.I)
+# Inside an article a name counts only as a whole, at most with a word for a part of the layout behind it.
+LAYOUT = re.compile(
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|overlay|newsletter|subscribe|comments?|disqus|"
+    r"respond|replies|sidebar|widget|related|recommended|share|sharing|social|breadcrumbs?|pagination|pager|nav|navbar|navigation|menu|footer|"
+    r"login|search|complementary|contentinfo)(?:[_-](?:area|articles|banner|bar|block|box|buttons|container|form|icons|inline|items|links|list|"
+    r"posts|section|signup|slot|stories|unit|widget|wrap|wrapper|\d+))*", re.I)
+# A quote opens a value only right after an equals sign; elsewhere it is a character like any other.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|"
-    r"<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<(?:/?[a-zA-Z][^<>]*)\Z", re.S | re.I)
-ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+    r"<(/?)([a-zA-Z][\w:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>", re.S | re.I)
+UNCLOSED = re.compile(r"<[/!?a-zA-Z]")
+ATTRIBUTE = re.compile(r"([^\s=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+
+
+@lru_cache(4096)
+def attributes_of(raw: str) -> dict[str, str]:
+    """Attributes of a tag by lower-case name; of equal names the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(raw):
+        found.setdefault(name.lower(), "".join(values))
+    return found
 
 
 class Node:
     """An element with its text blocks' places, points and amounts of text."""
 
-    __slots__ = ("tag", "parent", "dropped", "named", "points", "chars", "linked", "first", "last")
+    __slots__ = ("tag", "parent", "dropped", "named", "in_article", "points", "chars", "linked", "first", "last")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool, named: str, first: int):
         self.tag, self.parent, self.dropped, self.named = tag, parent, dropped, named
+        self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
         self.first = self.last = first
         self.points, self.chars, self.linked = 0.0, 0, 0
 
 
-def unseen(tag: str, attributes: str, inside: set[str]) -> bool:
+def unseen(tag: str, raw: str, in_article: bool) -> bool:
     """Whether an element is left out with all that it holds, whatever its name."""
-    if tag in DROPPED or tag == "header" and not inside & {"article", "main"}:
+    if tag in DROPPED or tag == "header" and not in_article:
         return True
-    return tag not in ARTICLE and bool(HIDDEN.search(attributes))
+    if tag in ARTICLE or not raw:
+        return False
+    given = attributes_of(raw)
+    return "hidden" in given or given.get("aria-hidden", "").lower() == "true" or bool(NO_DISPLAY.search(given.get("style", "")))
 
 
-def unwanted_name(tag: str, attributes: str) -> str:
-    """The class, id and role of an element if they mark what is not the article, else an empty text."""
-    if not attributes or tag in ARTICLE:
+def unwanted_name(tag: str, raw: str, in_article: bool) -> str:
+    """The class, id and role of an element if they mark what is not the article, else an empty text.
+
+    An id often repeats a heading (`related-work`), so only a whole one
+    counts.  Within an article so does every name, and none of a heading or
+    paragraph.
+    """
+    if not raw or tag in ARTICLE or in_article and (tag == "p" or tag in HEADINGS):
         return ""
-    named = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes))
-    return named if UNWANTED.search(named) else ""
+    given = attributes_of(raw)
+    names = f"{given.get('class', '')} {given.get('role', '')}".split()
+    whole = given.get("id", "").strip()
+    if in_article:
+        found = any(LAYOUT.fullmatch(name) for name in (*names, whole))
+    else:
+        found = any(map(UNWANTED.search, names)) or LAYOUT.fullmatch(whole)
+    return " ".join((*names, whole)) if found else ""
 
 
 def main_text(html: str) -> str:
     """The article's blocks, one a line; empty if the page has none."""
+    closed = html.rfind(">") + 1
+    if cut := UNCLOSED.search(html, closed):  # a tag that the page's end cuts short
+        html = html[:cut.start()]
     root = node = Node("html", None, False, "", 0)
     nodes, blocks, owners = [root], [], []
     run: list[str] = []
@@ -107,7 +143,7 @@ def main_text(html: str) -> str:
                 run.append(" ")
             continue
         if tag not in BLOCK and tag not in DROPPED and not (
-                m[4] and not m[2] and (unwanted_name(tag, m[4]) or unseen(tag, m[4], set()))):
+                m[4] and not m[2] and (unwanted_name(tag, m[4], node.in_article) or unseen(tag, m[4], node.in_article))):
             if not (m[2] and any(n.tag == tag for n in _up(node))):
                 continue
         end_block()
@@ -123,8 +159,7 @@ def main_text(html: str) -> str:
         node = _implied_end(node, tag, len(blocks))
         if tag in VOID or m[4].endswith("/"):
             continue
-        inside = {n.tag for n in _up(node)}
-        node = Node(tag, node, node.dropped or unseen(tag, m[4], inside), unwanted_name(tag, m[4]), len(blocks))
+        node = Node(tag, node, node.dropped or unseen(tag, m[4], node.in_article), unwanted_name(tag, m[4], node.in_article), len(blocks))
         nodes.append(node)
     if not node.dropped:
         run.append(html[at:])

@@ -46,6 +46,16 @@ def test_article_is_kept_whole_around_its_longest_part():
                                                    "cell", "Quote", "The end"]
 
 
+def test_names_and_quotes_inside_an_article_drop_no_text():
+    text = LONG.strip()
+    for part in (f'<h2 id="side-effects">Side effects</h2><p>{LONG}</p>', f'<section id="related-work"><h2>Side effects</h2><p>{LONG}</p></section>',
+                 f'<h2>Side effects</h2><p class="text-navy">{LONG}</p>', f'<section data-title="The hidden cost of X"><h2>Side effects</h2><p>{LONG}</p></section>',
+                 f'<div class="prose hidden md:block"><h2>Side effects</h2><p>{LONG}</p></div>', f"<h2 title=it's>Side effects</h2><p>{LONG}</p>",
+                 f'<h2 class="a"">Side effects</h2><p title="a > b">{LONG}</p>'):
+        for beside in ("", f'<div class="related-posts"><p>{LONG}</p></div>', f"<div hidden><p>{LONG}</p></div>", f'<div class="ad"><p>{LONG}</p></div>'):
+            assert main_text(f"<article><p>{LONG}</p>{part}{beside}<p>{LONG}</p></article>").split("\n") == [text, "Side effects", text, text]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "u", 3), (2, "", "u", 3), (3, "plain words", "u", 3), (4, "<p>open <b", "u", 3), (5, "</div></p><div>" * 50, "u", 3), (6, "<nav>menu</nav>", "u", 3)]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string, n_chars int")
