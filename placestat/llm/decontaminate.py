@@ -52,6 +52,8 @@ def greedy_tiles(item: Sequence[int], text: Sequence[int], least: int) -> list[t
         found, longest = defaultdict(list), 0
         for j, value in rolling(text, taken, size):
             for i in places.get(value, ()):
+                if i and j and item[i - 1] == text[j - 1] and not used[i - 1] and not taken[j - 1]:
+                    continue  # inside a longer match
                 n = 0
                 while (i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n]
                        and not used[i + n] and not taken[j + n]):
@@ -59,6 +61,9 @@ def greedy_tiles(item: Sequence[int], text: Sequence[int], least: int) -> list[t
                 if n >= size:
                     found[n].append((i, j))
                     longest = max(longest, n)
+        if not found and size == least:
+            return tiles
+        again = bool(found)  # what a longer match leaves of another is found from its new start
         while found:
             n = max(found)
             for i, j in found.pop(n):
@@ -68,9 +73,8 @@ def greedy_tiles(item: Sequence[int], text: Sequence[int], least: int) -> list[t
                     tiles.append((i, j, n))
                 elif free >= size:
                     found[free].append((i, j))
-        if size == least:
-            return tiles
-        size = max(least, size // 2)
+        if not again:
+            size = max(least, size // 2)
 
 
 class Items:

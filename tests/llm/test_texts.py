@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -113,6 +114,46 @@ def test_licence_places_and_edits(spark):
     assert got[2].found == [] and got[3].n_words == 0 and len(got) == len(texts)
 
 
+def test_the_words_that_name_a_licence_have_no_edits(spark):
+    want = {"Released under the MPL license.": "mpl", "relased under the MIT licence": "mit", "Licensed under CC BY-ND 4.0": "cc-by-nd",
+            "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa", "licenced under CC BY 4.0": "cc-by",
+            "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa", "All rights reserved.": "proprietary",
+            "All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd"}
+    got = {r.doc_id: {p.label for p in r.found} for r in scan_licences(frame(spark, list(want))).collect()}
+    assert got == {i: {label} for i, label in enumerate(want.values())}
+
+
+def test_tiles_of_one_repeated_word_are_found_fast():
+    start = time.perf_counter()
+    assert greedy_tiles([1] * 60, [1] * 20_000, 5) == [(0, 0, 60)]
+    assert time.perf_counter() - start < 5
+
+
+def test_tiles_are_greedy_and_complete():
+    draw = random.Random(12)
+    for _ in range(300):
+        item, text = draw.choices(range(3), k=draw.randint(3, 25)), draw.choices(range(3), k=draw.randint(3, 40))
+        used, taken = set(), set()
+        lengths = []
+        while True:  # the longest common run of free words, again and again
+            runs = [(n, i, j) for i in range(len(item)) for j in range(len(text)) for n in [next(
+                (k for k in range(len(item) + 1) if i + k >= len(item) or j + k >= len(text) or item[i + k] != text[j + k]
+                 or i + k in used or j + k in taken))] if n >= 3]
+            if not runs:
+                break
+            n, i, j = max(runs, key=lambda r: (r[0], -r[2], -r[1]))
+            used |= set(range(i, i + n))
+            taken |= set(range(j, j + n))
+            lengths.append(n)
+        tiles = greedy_tiles(item, text, 3)
+        assert all(item[i:i + n] == text[j:j + n] for i, j, n in tiles)
+        assert max((n for *_, n in tiles), default=0) == max(lengths, default=0)
+        free = [i for i in range(len(item)) if not any(a <= i < a + n for a, _, n in tiles)]
+        left = [j for j in range(len(text)) if not any(b <= j < b + n for _, b, n in tiles)]
+        whole = lambda at, k, free: all(at + x in free for x in range(k))
+        assert not any(whole(i, 3, free) and whole(j, 3, left) and item[i:i + 3] == text[j:j + 3] for i in free for j in left)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer files")
 def test_tokens_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
