@@ -40,7 +40,7 @@ def name_key(c) -> F.Column:
     """Lower-cased letters and digits as words, trailing legal-form words
     (pvt, private, ltd, limited, inc) dropped, then joined without spaces."""
     words = F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]+", " "))
-    core = F.regexp_replace(words, r"(\s(pvt|private|ltd|limited|inc))+$", "")
+    core = F.regexp_replace(words, r"((^|\s)(pvt|private|ltd|limited|inc))+$", "")
     return F.regexp_replace(core, " ", "")
 
 

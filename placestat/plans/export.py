@@ -7,6 +7,7 @@ order; no single task has to hold a whole year.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,19 +40,18 @@ def _headed(df: DataFrame) -> DataFrame:
 
 def export_placed_by_year(t: Tables, path: str, partitions: int | None = None) -> DataFrame:
     """Write CSV folders `<path>/Year <y>` (header row included), one per year
-    in `students`, years without offers as header-only files; return the rows."""
+    in `students`, years without offers as header-only files; return the rows.
+    Offers of students without a year are in `Year unknown`."""
     rows = placed_rows(t)
     order = [F.col("ctc_lpa").desc_nulls_last(), F.col("name").asc()]
-    out = rows.withColumn("sheet", F.concat(F.lit("Year "), F.col("passout_year").cast("string")))
     n = partitions or t.spark.sparkContext.defaultParallelism
-    ranged = out.repartitionByRange(n, F.col("sheet"), *order).sortWithinPartitions("sheet", *order)
-    ranged.select(*[F.col(c).alias(h) for c, h in HEADERS], "sheet").write.partitionBy("sheet").option(
-        "header", True).mode("errorifexists").csv(path)
-    years = t.students.select("passout_year").distinct().join(
-        rows.select("passout_year").distinct(), "passout_year", "left_anti")
-    empty = _headed(rows.limit(0))
-    for (year,) in years.collect():
-        empty.coalesce(1).write.option("header", True).csv(f"{path}/sheet=Year {year}")
+    # Ordered once for all years; every file then takes its share as it stands.
+    ordered = rows.repartitionByRange(n, "passout_year", *order).sortWithinPartitions("passout_year", *order).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    for (year,) in t.students.select("passout_year").distinct().orderBy("passout_year").collect():
+        mine = ordered.filter(F.col("passout_year").eqNullSafe(F.lit(year)))
+        _headed(mine).write.option("header", True).mode("errorifexists").csv(f"{path}/Year {'unknown' if year is None else year}")
+    ordered.unpersist()
     return rows.orderBy("passout_year", *order)
 
 

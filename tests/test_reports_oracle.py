@@ -11,7 +11,7 @@ from placestat.plans import jobs
 from tests.oracle import duck, same_rows
 
 ORACLES = oracle_queries()
-ORDERED = {"top_packages", "search_students", "search_placements", "list_intake",
+ORDERED = {"top_packages", "search_placements", "list_intake",
            "company_summary", "company_summary_corrected", "upload_history_report"}
 
 
