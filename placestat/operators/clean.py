@@ -20,6 +20,7 @@ from placestat.functions.cleaning import (branch_from, c_blank, college_from, wi
 from placestat.functions.common import WS_CLASS, leading_number, ws_trim
 
 ROW_KEY = ["upload_seq", "sheet_index", "row_no"]
+MAX_BROADCAST_LAYOUTS = 20_000  # lists of headers; a few kilobytes each
 TYPE_RANK = {"placements": 1, "fmml": 2, "khub": 3}
 
 
@@ -60,33 +61,43 @@ def _header_name(h: Column) -> Column:
     return F.regexp_replace(F.lower(ws_trim(h)), WS_CLASS + "+", "_")
 
 
-def named_cells(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Cells with normalised names; unnamed and serial columns removed, and
-    of two cells with one name only the rightmost kept."""
+def header_layouts(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each distinct list of headers (`_headers`) with the columns it stands for (`_columns`).
+
+    A column has its normalised name and its place in the row.  Unnamed and
+    serial columns are left out, and of two with one name the left one.
+    """
     serials = F.array(*[F.lit(s) for s in rules.serial_columns])
-    cells = F.transform("cells", lambda c: F.struct(
-        _header_name(c["header"]).alias("name"), ws_trim(c["text"]).alias("text"),
-        c["kind"].alias("kind")))
-    kept = F.filter(cells, lambda c: ~c["name"].startswith("__empty")
-                    & ~F.array_contains(serials, c["name"]))
+    named = F.transform("_headers", lambda h, i: F.struct(_header_name(h).alias("name"), i.alias("at")))
+    kept = F.filter(named, lambda c: ~c["name"].startswith("__empty") & ~F.array_contains(serials, c["name"]))
     renamed = F.transform(kept, lambda c: F.struct(
-        F.when(c["name"].rlike("it.*non"), F.lit("offer_type")).otherwise(c["name"]).alias("name"),
-        c["text"].alias("text"), c["kind"].alias("kind")))
-    # Cells are normalised before repeated copies of a row are dropped: the
-    # aggregate that drops them also stops later filters from being pushed
-    # back into (and re-evaluated inside) the per-cell expressions.
+        F.when(c["name"].rlike("it.*non"), F.lit("offer_type")).otherwise(c["name"]).alias("name"), c["at"].alias("at")))
+    last = F.filter("_named", lambda c, i: ~F.exists(
+        F.slice("_named", i + 2, F.greatest(F.size("_named"), F.lit(1))), lambda d: d["name"] == c["name"]))
+    found = sheet_rows.select(F.col("cells.header").alias("_headers")).distinct()
+    return found.withColumn("_named", renamed).select("_headers", last.alias("_columns"))
+
+
+def named_cells(sheet_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Cells with normalised names, as `header_layouts` says.
+
+    Headers are resolved once for each distinct list of them, not in every
+    row.  There are few lists; they are counted before they are broadcast.
+    """
+    layouts = header_layouts(sheet_rows, rules).checkpoint()
+    if layouts.count() <= MAX_BROADCAST_LAYOUTS:
+        layouts = F.broadcast(layouts)
     # Hash-partitioning on the row key spreads the per-cell work over the
     # cluster (an explicit count, which adaptive execution does not shrink
     # to a single task for small inputs) and already places copies of a row
-    # together, so dropping them needs no second shuffle.
+    # together, so dropping them needs no second shuffle.  The aggregate that
+    # drops them also keeps later filters from being pushed back into (and
+    # evaluated again inside) the per-cell expressions.
     parts = int(sheet_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    normalized = (sheet_rows.repartition(parts, *ROW_KEY)
-                  .select(*ROW_KEY, "sheet_name", renamed.alias("_cells")).dropDuplicates(ROW_KEY))
-    return normalized.select(
-        *ROW_KEY, "sheet_name",
-        F.filter("_cells", lambda c, i: ~F.exists(
-            F.slice("_cells", i + 2, F.greatest(F.size("_cells"), F.lit(1))),
-            lambda d: d["name"] == c["name"])).alias("_cells"))
+    rows = sheet_rows.repartition(parts, *ROW_KEY).withColumn("_headers", F.col("cells.header")).join(layouts, "_headers")
+    cells = F.transform("_columns", lambda c: F.struct(
+        c["name"].alias("name"), ws_trim(F.get("cells", c["at"])["text"]).alias("text"), F.get("cells", c["at"])["kind"].alias("kind")))
+    return rows.select(*ROW_KEY, "sheet_name", cells.alias("_cells")).dropDuplicates(ROW_KEY)
 
 
 def _truthy(fields: Column, kinds: Column, name: str) -> Column:

@@ -60,7 +60,7 @@ class LoadPlan:
         normalized = clean.normalize_sheet_rows(sheet_rows, rules, with_names=True).persist(
             StorageLevel.MEMORY_AND_DISK)
         self.checked = clean.check_required_columns(sheet_rows, rules, normalized).checkpoint()
-        self.turned_away = clean.rejected_files(sheet_rows, upload_batches, rules, normalized, self.checked).checkpoint()
+        self.rows = sheet_rows
         cands = clean.candidate_rows(sheet_rows, upload_batches, rules, normalized, self.checked)
         judged = cands.withColumn(
             "reasons", F.when((F.col("disposition") == "ok")
@@ -74,6 +74,11 @@ class LoadPlan:
         self.judged = every.filter("file_ok")
         normalized.unpersist()
 
+    def turned_away(self) -> DataFrame:
+        """Files that lack columns; only their rows are read again."""
+        lacking = self.checked.filter(~F.col("file_ok")).select("upload_seq").distinct()
+        return clean.rejected_files(self.rows.join(lacking, "upload_seq", "left_semi"), self.batches, self.rules, checked=self.checked)
+
     def staged(self) -> DataFrame:
         return clean.staged_from(self.judged.filter("_accepted").withColumn(
             "reasons", F.array().cast("array<string>")))
@@ -201,7 +206,7 @@ def loaded_tables(t: Tables, plan: LoadPlan, loaded_at: datetime, reports: dict[
     """Tables after a load: data (`replaced` if given), history, and earlier `reports` with what this load rejects."""
     frames = dict(replaced or merged_tables(t, plan.staged(), loaded_at, plan.rules))
     frames["upload_history"] = append_history(t["upload_history"], plan.history_rows(), loaded_at)
-    for name, new in (("quarantined_rows", plan.rejected), ("rejected_files", plan.turned_away)):
+    for name, new in (("quarantined_rows", plan.rejected), ("rejected_files", plan.turned_away())):
         frames[name] = reports[name].unionByName(new) if name in reports else new
     return frames
 
