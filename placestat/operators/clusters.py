@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placestat.functions.common import is_placeholder
+from placestat.functions.common import is_campus, is_placeholder
 from placestat.operators.graph import connected_components
 from placestat.sources.tables import Tables
 
@@ -75,3 +75,32 @@ def company_name_clusters(t: Tables, min_len: int = 8) -> DataFrame:
     sizes = comp.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
     return comp.join(sizes, "cluster_id").join(names.select("company_name", "offers"), "company_name").select(
         "company_name", "cluster_id", "cluster_size", "offers").orderBy("cluster_id", "company_name")
+
+
+def unify_company_names(t: Tables, clusters: DataFrame) -> DataFrame:
+    """Offers under one name per recruiter, and one offer per student and recruiter.
+
+    `clusters` is what `company_name_clusters` found.  A recruiter's name is
+    its most used spelling, ties to the smallest.  Merged offers keep the
+    smallest id, the best salary and the latest known type, role, date and
+    source, a campus source before others.  Offers without a recruiter stay as
+    they are.
+    """
+    names = clusters.groupBy("cluster_id").agg(
+        F.min(F.struct((-F.col("offers")).alias("rank"), "company_name"))["company_name"].alias("name"))
+    renamed = clusters.join(names, "cluster_id").select("company_name", "name")
+    offers = t.placements.join(renamed, "company_name", "left")
+    own = F.col("name").isNull() | F.col("roll_no").isNull()
+
+    def latest(column: str, wanted: F.Column | None = None) -> F.Column:
+        known = F.col(column).isNotNull() if wanted is None else wanted
+        return F.max_by(column, F.when(known, F.col("placement_id")))
+
+    merged = offers.filter(~own).groupBy("roll_no", F.col("name").alias("company_name")).agg(
+        F.min("placement_id").alias("placement_id"), F.max("ctc_lpa").alias("ctc_lpa"),
+        latest("offer_type").alias("offer_type"), latest("role").alias("role"),
+        F.coalesce(latest("source", is_campus("source", t.rules)), latest("source")).alias("source"),
+        latest("offer_date").alias("offer_date"))
+    columns = t.placements.columns
+    return merged.select(*columns).unionByName(
+        offers.filter(own).withColumn("company_name", F.coalesce("name", "company_name")).select(*columns))

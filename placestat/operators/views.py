@@ -7,6 +7,9 @@ keyed by a 1/0 flag, or the campus-only placed count is used.  The two
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +74,37 @@ def branch_placement_summary_view(t: Tables) -> DataFrame:
     ).orderBy("passout_year", "branch", "college")
 
 
+SUMMARY_KEYS = {"placement_overview": ["passout_year"], "branch_placement_summary": ["branch", "passout_year", "college"]}
+
+
+def refreshed(name: str, t: Tables, stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """The stored summary `name` after a change of students: only groups in `touched` are computed again.
+
+    `t` holds the changed tables and `touched` the cells (year, college,
+    branch) that changed students were or are in.  Intake rows must be as
+    they were when `stored` was written.
+    """
+    keys = SUMMARY_KEYS[name]
+    groups = touched.select(*keys).distinct()
+    students = t.students.join(groups, keys, "left_semi")
+    theirs = {name: t[name].join(students.select("roll_no"), "roll_no", "left_semi")
+              for name in ("placements", "fmml_participation", "khub_participation")}
+    part = t.with_tables(students=students, yearly_intake=t.intake.join(groups, keys, "left_semi"), **theirs)
+    view = placement_overview_view if name == "placement_overview" else branch_placement_summary_view
+    return stored.join(groups, keys, "left_anti").unionByName(view(part))
+
+
+def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Groups of two branch summaries over the same intake whose figures differ, with both values."""
+    keys = SUMMARY_KEYS["branch_placement_summary"]
+    figures = {"placed": "placed_students", "fmml": "fmml_placed", "khub": "khub_students", "max_ctc": "max_ctc"}
+    old, new = (df.select(*keys, *[F.col(c).alias(f"{name}_{when}") for name, c in figures.items()])
+                for df, when in ((before, "before"), (after, "after")))
+    same = [F.col(f"{name}_before").eqNullSafe(F.col(f"{name}_after")) for name in figures]
+    return old.join(new, keys).filter(~reduce(and_, same)).select(
+        *keys, *[f"{name}_{when}" for name in figures for when in ("before", "after")]).orderBy("passout_year", "branch", "college")
+
+
 def fmml_impact_view(t: Tables) -> DataFrame:
     """FMML (is_fmml 1) against non-FMML (0) offers, placeholders excluded."""
     return member_comparison(t, t.fmml, "is_fmml", (), with_median=True, with_non_it=True,

@@ -23,7 +23,8 @@ from placestat.config import DEFAULT_RULES, Rules
 from placestat.operators import clean, merge
 from placestat.operators.deletes import clear_year
 from placestat.operators.ids import assign_ids, max_id
-from placestat.operators.views import branch_placement_summary_view, placement_overview_view
+from placestat.operators.reports import CELL
+from placestat.operators.views import branch_placement_summary_view, placement_overview_view, refreshed
 from placestat.plans.replay import ITEMS, KEY, changes_between, keyed, replay
 from placestat.plans.store import SnapshotStore
 from placestat.schemas import columns_of
@@ -130,17 +131,29 @@ def summaries(t: Tables) -> dict[str, DataFrame]:
             "branch_placement_summary": branch_placement_summary_view(t)}
 
 
+def _refreshed_summaries(store: SnapshotStore, before: Tables, after: Tables, touched: DataFrame | None) -> dict[str, DataFrame]:
+    """Both summaries of `after`; stored ones are kept but for the groups that `touched` students left or joined."""
+    fresh = summaries(after)
+    if touched is None or not all(store.has(name) for name in fresh):
+        return fresh
+    cells = before.students.unionByName(after.students).join(touched.select("roll_no").distinct(), "roll_no", "left_semi").select(
+        *CELL).distinct().checkpoint()
+    return {name: refreshed(name, after, store.read(name), cells) for name in fresh}
+
+
 def publish_with_summaries(store: SnapshotStore, frames: dict[str, DataFrame],
-                           more: dict[str, DataFrame] | None = None) -> int:
-    """Write changed tables, recompute both summaries from them, and publish
+                           more: dict[str, DataFrame] | None = None, touched: DataFrame | None = None) -> int:
+    """Write changed tables, bring both summaries up to date, and publish
     tables and summaries together in one version.  Rows of `more` are
-    appended to the tables they are named for."""
+    appended to the tables they are named for.  `touched` may name the
+    students (roll_no) outside of whom nothing has changed, intake included;
+    then only their groups are summarised again."""
     version = store.next_version()
     written = store.stage(version, frames)
     current = store.tables()
     fresh = {n: store._read_path(n, p) for n, p in written.items()}
     t = current.with_tables(**fresh)
-    written.update(store.stage(version, summaries(t)))
+    written.update(store.stage(version, _refreshed_summaries(store, current, t, touched)))
     written.update(store.appended(store.stage(version, more or {})))
     return store.publish(version, written)
 
@@ -185,19 +198,19 @@ def ingest(store: SnapshotStore, sheet_rows: DataFrame, upload_batches: DataFram
 
     reports = {name: kept(name) for name in ("quarantined_rows", "rejected_files") if store.has(name)}
     replaced = None
+    touched = plan.staged() if not span[1] else plan.staged().unionByName(
+        store.read("accepted_rows").join(again, "upload_seq", "left_semi"))
     if late:
         accepted = kept("accepted_rows").unionByName(plan.staged())
-        touched = plan.staged() if not span[1] else plan.staged().unionByName(
-            store.read("accepted_rows").join(again, "upload_seq", "left_semi"))
         replaced = replay(store, accepted, touched, loaded_at)
     frames = loaded_tables(store.tables(), plan, loaded_at, reports, replaced)
     frames["load_log"] = (log.join(again, "upload_seq", "left_anti") if span[1] else log).unionByName(plan.counts())
     frames["applied_uploads"] = applied.join(again, "upload_seq", "left_anti").unionByName(pending.select("upload_seq", "raw_rows"))
     if span[1]:
         frames["accepted_rows"] = accepted
-        publish_with_summaries(store, frames)
+        publish_with_summaries(store, frames, touched=touched)
     else:
-        publish_with_summaries(store, frames, {"accepted_rows": plan.staged()})
+        publish_with_summaries(store, frames, {"accepted_rows": plan.staged()}, touched)
     return store.read("load_log")
 
 
@@ -224,7 +237,7 @@ def withdraw(store: SnapshotStore, upload_seq: int) -> DataFrame:
     frames = replay(store, accepted.filter(~mine), wrong, datetime.now())
     for name in ("accepted_rows", "applied_uploads", "load_log", "quarantined_rows", "rejected_files"):
         frames[name] = store.read(name).filter(~mine)
-    publish_with_summaries(store, frames)
+    publish_with_summaries(store, frames, touched=wrong)
     after, students = store.tables(), wrong.select("roll_no").distinct()
     changes = changes_between(before, after, students)
     counts = []
@@ -291,5 +304,5 @@ def load_files(store: SnapshotStore, files: DataFrame, loaded_at: datetime | Non
               .select("file_id", "file_name", F.coalesce("_broken", "_turned", F.lit("loaded")).alias("status"),
                       *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "added", "skipped")]))
     frames["loaded_files"] = result if known is None else known.unionByName(result)
-    publish_with_summaries(store, frames)
+    publish_with_summaries(store, frames, touched=plan.staged())
     return store.read("loaded_files")

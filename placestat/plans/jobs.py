@@ -121,6 +121,16 @@ def gender_placement(spark: SparkSession, folder: str) -> DataFrame:
     return reports.gender_placement(_t(spark, folder))
 
 
+def placement_pace(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.operators import trends
+    return trends.placement_pace(_t(spark, folder))
+
+
+def like_for_like_pay(spark: SparkSession, folder: str) -> DataFrame:
+    from placestat.operators import trends
+    return trends.like_for_like_pay(_t(spark, folder))
+
+
 # Views ---------------------------------------------------------------------
 
 def placement_overview_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,6 +328,18 @@ def ingest_uploads(spark: SparkSession, folder: str, store_root: str | None = No
     return ingest(store, t["sheet_rows"], t["upload_batches"]).orderBy("upload_seq", "upload_type")
 
 
+def summary_changes(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Load all pending uploads and return the published branch figures that this changes."""
+    from placestat.plans.ingest import ingest, summaries
+    store = _store(spark, folder, "summary-changes", store_root)
+    if not store.has("branch_placement_summary"):
+        store.commit(summaries(store.tables()))
+    before = store.read("branch_placement_summary")
+    t = load_tables(spark, folder, ["sheet_rows", "upload_batches"])
+    ingest(store, t["sheet_rows"], t["upload_batches"])
+    return views.summary_changes(before, store.read("branch_placement_summary"))
+
+
 def upload_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every student and offer value that an upload sets, with the value it replaces."""
     from placestat.operators.change_log import upload_change_log as changes
@@ -587,6 +609,16 @@ def company_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.company_name_clusters(_t(spark, folder))
 
 
+def unify_company_names(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Store every offer under its recruiter's one name, merging a student's offers from one recruiter."""
+    from placestat.operators import clusters
+    from placestat.plans.ingest import publish_with_summaries
+    store = _store(spark, folder, "unify-companies", store_root)
+    t = store.tables()
+    publish_with_summaries(store, {"placements": clusters.unify_company_names(t, clusters.company_name_clusters(t))})
+    return store.read("placements")
+
+
 # Streaming ---------------------------------------------------------------------
 
 def stream_upload_counts(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
