@@ -23,6 +23,8 @@ from placestat.plans.ingest import ingest
 from placestat.plans.store import SnapshotStore
 from placestat.schemas import schema_of
 
+COUNTS = "upload_seq bigint, sheet_index int, raw_rows bigint, blank_rows bigint, batch_id int"
+
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A stream over one stored table: its folder of Parquet files, or the
@@ -46,42 +48,50 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def sheet_counts_stream(rows: DataFrame) -> DataFrame:
-    """Running per-sheet counts of distinct raw rows (copies counted once)."""
-    return rows.dropDuplicates(ROW_KEY).groupBy("upload_seq", "sheet_index").agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.count_if(_blank_row()).alias("blank_rows"))
-
+def _count_rows(store: SnapshotStore):
+    """foreachBatch writer: append the batch's counts per sheet, which add up over batches.
 
-def _keep_latest(store: SnapshotStore, name: str):
-    """foreachBatch writer: replace table `name` with the batch's complete result."""
+    Copies of a raw row count once.  Those of earlier batches are found among
+    the keys already stored, of which only the batch's range of uploads is
+    read; the stream itself keeps no state.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.commit({name: batch.withColumn("batch_id", F.lit(batch_id))})
+        last = store.read("counted_batches").agg(F.max("batch_id")).first()[0] if store.has("counted_batches") else None
+        if last is not None and last >= batch_id:
+            return  # published before a restart
+        rows = batch.dropDuplicates(ROW_KEY).select(*ROW_KEY, _blank_row().alias("blank"))
+        if store.has("counted_rows"):
+            low, high = batch.agg(F.min("upload_seq"), F.max("upload_seq")).first()
+            earlier = store.read("counted_rows").filter(F.col("upload_seq").between(low, high))
+            rows = rows.join(earlier, ROW_KEY, "left_anti")
+        version = store.next_version()
+        written = store.stage(version, {"counted_rows": rows})
+        counts = store.spark.read.parquet(written["counted_rows"]).groupBy("upload_seq", "sheet_index").agg(
+            F.count(F.lit(1)).alias("raw_rows"), F.count_if("blank").alias("blank_rows"))
+        written |= store.stage(version, {"counted_batches": counts.withColumn("batch_id", F.lit(batch_id))})
+        store.publish(version, store.appended(written))
     return write
 
 
-def run_sheet_counts(spark: SparkSession, rows: DataFrame, store: SnapshotStore) -> None:
-    q = (sheet_counts_stream(rows).writeStream.outputMode("complete")
-         .option("checkpointLocation", f"{store.root}/checkpoints/sheet_counts")
-         .foreachBatch(_keep_latest(store, "sheet_counts")).trigger(availableNow=True).start())
+def run_sheet_counts(rows: DataFrame, store: SnapshotStore) -> DataFrame:
+    """Count what has arrived; return raw and blank rows per upload and sheet so far."""
+    q = (rows.writeStream.option("checkpointLocation", f"{store.root}/checkpoints/counted_rows")
+         .foreachBatch(_count_rows(store)).trigger(availableNow=True).start())
     _run(q)
-
-
-def upload_counts(store: SnapshotStore, batches: DataFrame) -> DataFrame:
-    """Final per-upload counts from the latest per-sheet counts."""
-    c = store.read("sheet_counts")
-    per = c.groupBy("upload_seq").agg(
-        F.count(F.lit(1)).cast("long").alias("sheets"), F.sum("raw_rows").cast("long").alias("raw_rows"),
-        F.sum("blank_rows").cast("long").alias("blank_rows"))
-    return per.join(batches.select("upload_seq", "file_name", "passout_year"), "upload_seq", "left").select(
-        "upload_seq", "file_name", "passout_year", "sheets", "raw_rows", "blank_rows").orderBy("upload_seq")
+    counted = store.read("counted_batches") if store.has("counted_batches") else store.spark.createDataFrame([], COUNTS)
+    return counted.groupBy("upload_seq", "sheet_index").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("raw_rows", "blank_rows")])
 
 
 def stream_upload_counts(spark: SparkSession, folder: str, store: SnapshotStore,
                          max_files: int | None = None) -> DataFrame:
     """Keep running raw-row counts per upload as sheet rows stream in."""
-    run_sheet_counts(spark, stream_table(spark, folder, "sheet_rows", max_files), store)
+    sheets = run_sheet_counts(stream_table(spark, folder, "sheet_rows", max_files), store)
     batches = spark.read.schema(schema_of("upload_batches")).parquet(f"{folder}/upload_batches.parquet")
-    return upload_counts(store, batches)
+    per = sheets.groupBy("upload_seq").agg(
+        F.count(F.lit(1)).alias("sheets"), F.sum("raw_rows").alias("raw_rows"), F.sum("blank_rows").alias("blank_rows"))
+    return per.join(batches.select("upload_seq", "file_name", "passout_year"), "upload_seq", "left").select(
+        "upload_seq", "file_name", "passout_year", "sheets", "raw_rows", "blank_rows").orderBy("upload_seq")
 
 
 def _late_flags(store: SnapshotStore):
@@ -124,7 +134,7 @@ def stream_daily_upload_volume(spark: SparkSession, folder: str, store: Snapshot
     arrives (40 days or more), because days are assigned per upload and
     joined to the running row counts only when the result is read.
     """
-    run_sheet_counts(spark, stream_table(spark, folder, "sheet_rows", max_files), store)
+    sheets = run_sheet_counts(stream_table(spark, folder, "sheet_rows", max_files), store)
     # No watermark drops anything here: days are assigned per upload, so a
     # file arriving 40 days (or more) after its submission still counts in
     # its own day; state is one running maximum, not per-day buffers.
@@ -132,7 +142,7 @@ def stream_daily_upload_volume(spark: SparkSession, folder: str, store: Snapshot
     q = (manifests.writeStream.option("checkpointLocation", f"{store.root}/checkpoints/upload_days")
          .foreachBatch(_late_flags(store)).trigger(availableNow=True).start())
     _run(q)
-    rows = store.read("sheet_counts").groupBy("upload_seq").agg(F.sum("raw_rows").alias("raw_rows"))
+    rows = sheets.groupBy("upload_seq").agg(F.sum("raw_rows").alias("raw_rows"))
     days = store.read("upload_days").join(rows, "upload_seq", "left")
     return days.groupBy("day").agg(
         F.count(F.lit(1)).cast("long").alias("uploads"),

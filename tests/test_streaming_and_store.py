@@ -12,8 +12,10 @@ import pytest
 
 from placestat.plans.ingest import ingest
 from placestat.plans.store import SnapshotStore
+from placestat.schemas import schema_of
 from placestat.sources.tables import load_tables
 from placestat.streaming import uploads
+from tests.sheets import sheet
 
 WHEN = datetime(2030, 1, 1)
 
@@ -145,3 +147,14 @@ def test_stream_counts_restart_counts_each_row_once(spark, medium, store_root):
     got = uploads.stream_upload_counts(spark, src, store, max_files=1).collect()
     ok, why = same_rows(got, duck(medium, load("stream_upload_counts")))
     assert ok, why
+
+
+def test_copies_of_rows_in_later_batches_count_once(spark, store_root):
+    rows = sheet(1, 1, "A", ["x"], [("1",), ("",), ("2",)]) + sheet(2, 1, "A", ["x"], [("3",)]) + sheet(1, 2, "B", ["x"], [(" ",)])
+    src = os.path.join(store_root, "incoming")
+    store = SnapshotStore(spark, os.path.join(store_root, "counts"))
+    spark.createDataFrame([], schema_of("upload_batches")).write.parquet(f"{src}/upload_batches.parquet")
+    for part in (rows[:2], rows[1:4], rows, rows[:1]):
+        spark.createDataFrame(part, schema_of("sheet_rows")).coalesce(1).write.mode("append").parquet(f"{src}/sheet_rows.parquet")
+        got = uploads.stream_upload_counts(spark, src, store)
+    assert [tuple(r) for r in got.collect()] == [(1, None, None, 2, 4, 2), (2, None, None, 1, 1, 0)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placestat.plans.ingest import ingest, load_files
 from placestat.plans.store import SnapshotStore, new_run_root
-from placestat.sources.sheets import decode_files, file_rows, files_in_folder, number_text, readable_rows
+from placestat.sources.sheets import csv_pieces, decode_files, file_rows, files_in_folder, number_text, readable_rows
 
 SHEET_XML = '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>{}</sheetData></worksheet>'
 FILES = "file_id bigint, file_name string, passout_year int, uploaded_by bigint, content binary"
@@ -61,6 +61,21 @@ def test_csv_cells():
         (1, "Sheet1", 4, [("Roll No", "c", "text"), ("__EMPTY", "2", "text"), ("ctc", "3", "text"), ("__EMPTY", "4", "text")])]
 
 
+def test_large_csv_is_decoded_in_pieces(spark):
+    fields = ["plain", "", '5" pipe', '"quoted, with comma"', '"line\nbreak"', '"a ""word"" and\r\nmore"', '"open" end', "é"]
+    lines = [",".join(fields[(i * k) % len(fields)] for k in (1, 3, 5)) for i in range(400)]
+    content = ("\ufeffname,,city\r\n" + "".join(line + ("\n", "\r\n", "\r", "\n\n")[i % 4] for i, line in enumerate(lines))).encode()
+    whole = [(n, [(c["header"], c["text"]) for c in cells]) for _, _, n, cells in file_rows("a.csv", content)]
+    assert len(whole) == 400
+    pieces = list(csv_pieces(content, 300))
+    assert len(pieces) > 10 and max(len(text) for *_, text in pieces) < 400
+    files = spark.createDataFrame([(1, "a.csv", 2024, 1, content), (2, "b.csv", 2024, 1, content + b"\xff")], FILES)
+    decoded = decode_files(files, piece=300)
+    got = sorted((r.row_no, [(c.header, c.text) for c in r.cells]) for r in readable_rows(decoded).collect())
+    assert got == whole
+    assert decoded.filter("file_id = 1").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_unreadable_files_are_reported_and_give_no_rows(spark):
     late = workbook({"a": '<row r="1"><c r="A1"><v>1</v></c></row><row r="2"><c r="A2"><v>2</v></c></row><broken'})
     files = spark.createDataFrame([
