@@ -63,8 +63,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold most of a benchmark item."""
-    leaks = find_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Drop documents that hold most of a benchmark item; items under five words turn up in any text and don't count."""
+    leaks = find_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).filter("n_words >= 5")
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
