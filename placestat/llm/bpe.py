@@ -15,9 +15,9 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
+from sys import getsizeof
 
 import pyarrow as pa
 import regex
@@ -29,7 +29,7 @@ split_other = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p
 # The same for `re`, which is faster; its classes agree on all characters but those that OTHER finds.
 split_latin = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+").findall
 OTHER = re.compile("[^\t-\r -~\u00a0-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u02af]").search
-CACHED_WORDS = 1 << 19
+CACHED_BYTES = 128 << 20  # about what a worker's known words may take
 
 
 def byte_characters() -> list[str]:
@@ -103,6 +103,25 @@ def merge_symbols(symbols: list[int], vocabulary: Vocabulary) -> list[int]:
     return [s for s in symbols if s >= 0]
 
 
+class Cache(dict):
+    """Ids by word, emptied whenever they would take more than CACHED_BYTES."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode, self.held = encode, 0
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        size = getsizeof(word) + getsizeof(ids) + 100  # with the entry itself
+        if self.held + size > CACHED_BYTES:
+            self.clear()
+            self.held = 0
+        if size <= CACHED_BYTES:
+            self[word] = ids
+            self.held += size
+        return ids
+
+
 class Codec:
     """Encodes and decodes texts with one vocabulary."""
 
@@ -110,7 +129,7 @@ class Codec:
         self.vocabulary = vocabulary
         single = {s: i for i, s in enumerate(vocabulary.strings) if len(s) == 1}
         self.bytes = [single[bytes([b])] for b in range(256)]
-        self.word = lru_cache(CACHED_WORDS)(self._word)
+        self.word = Cache(self._word).__getitem__
         self.split_added = regex.compile("(" + "|".join(
             regex.escape(t) for t in sorted(vocabulary.added, key=len, reverse=True)) + ")").split
 

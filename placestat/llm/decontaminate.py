@@ -77,60 +77,66 @@ def greedy_tiles(item: Sequence[int], text: Sequence[int], least: int) -> list[t
             size = max(least, size // 2)
 
 
+def run_hashes(tokens: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the run of `size` tokens that starts at each token."""
+    n = len(tokens) - size + 1
+    total = np.zeros(n, np.uint64)
+    for j in range(size):
+        total = (total + tokens[j:j + n].astype(np.uint64)) * np.uint64(BASE)
+        total ^= total >> np.uint64(29)
+    return total
+
+
 class Items:
-    """A block of benchmark items, indexed by their runs of `least` words."""
+    """A block of benchmark items, indexed by their runs of `least` words; shorter items by all their words."""
 
     def __init__(self, ids: list, texts: list[str | None], least: int):
-        self.ids, self.least, self.number = ids, least, {}
+        self.ids, self.number = ids, {}
         self.tokens = [[self.number.setdefault(w, len(self.number) + 1)
                         for w in (t or "").encode().translate(TO_WORDS).split()] for t in texts]
-        seeds = [(self.seeds(np.array(t)), i) for i, t in enumerate(self.tokens) if len(t) >= least]
-        keys = np.concatenate([s for s, _ in seeds] or [np.zeros(0, np.uint64)])
-        owners = np.repeat([i for _, i in seeds], [len(s) for s, _ in seeds]).astype(np.int64)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.owners = keys[order], owners[order]
-
-    def seeds(self, tokens: np.ndarray) -> np.ndarray:
-        """Hash of the run that starts at each token."""
-        n = len(tokens) - self.least + 1
-        total = np.zeros(n, np.uint64)
-        for j in range(self.least):
-            total = (total + tokens[j:j + n].astype(np.uint64)) * np.uint64(BASE)
-            total ^= total >> np.uint64(29)
-        return total
+        self.index = {}  # run length -> hashes of runs, in order, and the items that hold them
+        for size in sorted({min(least, len(t)) for t in self.tokens if t}):
+            owners = [i for i, t in enumerate(self.tokens) if min(least, len(t)) == size]
+            seeds = [run_hashes(np.array(self.tokens[i]), size) for i in owners]
+            keys, owner = np.concatenate(seeds), np.repeat(owners, [len(s) for s in seeds])
+            order = np.argsort(keys, kind="stable")
+            self.index[size] = keys[order], owner[order]
 
     def covered(self, text: str | None, coverage: float) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
         """Items of which at least `coverage` stands in the text, with their tiles."""
         words = (text or "").encode().translate(TO_WORDS).split()
-        if len(words) < self.least or not len(self.keys):
-            return
         tokens = np.fromiter(map(self.number.get, words, repeat(0)), np.int64, len(words))
         known = np.append(0, np.cumsum(tokens > 0))
-        at = np.flatnonzero(known[self.least:] - known[:-self.least] == self.least)
-        if not len(at):
-            return
-        keys = self.seeds(tokens)[at]
-        low = np.searchsorted(self.keys, keys)
-        high = np.searchsorted(self.keys, keys, "right")
-        hits = defaultdict(list)
-        for place, a, b in zip(at.tolist(), low.tolist(), high.tolist()):
-            for owner in set(self.owners[a:b].tolist()):
-                hits[owner].append(place)
-        for owner, places in hits.items():
-            item = self.tokens[owner]
-            near, where = [], []  # words of the text under seeds of this item; -1 parts what isn't adjacent
-            for place in places:
-                start = max(place, where[-1] + 1) if where else place
-                if where and start > where[-1] + 1:
-                    near.append(-1)
-                    where.append(start - 1)
-                near.extend(tokens[start:place + self.least].tolist())
-                where.extend(range(start, place + self.least))
-            if len(near) < coverage * len(item):
+        for size, (seeds, owners) in self.index.items():
+            at = np.flatnonzero(known[size:] - known[:-size] == size)
+            if not len(at):
                 continue
-            tiles = greedy_tiles(item, near, self.least)
-            if sum(n for *_, n in tiles) >= coverage * len(item):
-                yield owner, [(i, where[j], n) for i, j, n in tiles]
+            keys = run_hashes(tokens, size)[at]
+            low = np.searchsorted(seeds, keys)
+            high = np.searchsorted(seeds, keys, "right")
+            hits = defaultdict(list)
+            for place, a, b in zip(at.tolist(), low.tolist(), high.tolist()):
+                for owner in set(owners[a:b].tolist()):
+                    hits[owner].append(place)
+            for owner, places in hits.items():
+                tiles = self.tiles(owner, tokens, places, size, coverage)
+                if sum(n for *_, n in tiles) >= coverage * len(self.tokens[owner]):
+                    yield owner, tiles
+
+    def tiles(self, owner: int, tokens: np.ndarray, places: list[int], size: int, coverage: float) -> list[tuple[int, int, int]]:
+        """Tiles of an item in the text's words under its seeds; none if those are too few."""
+        item = self.tokens[owner]
+        near, where = [], []  # words of the text under seeds of this item; -1 parts what isn't adjacent
+        for place in places:
+            start = max(place, where[-1] + 1) if where else place
+            if where and start > where[-1] + 1:
+                near.append(-1)
+                where.append(start - 1)
+            near.extend(tokens[start:place + size].tolist())
+            where.extend(range(start, place + size))
+        if len(near) < coverage * len(item):
+            return []
+        return [(i, where[j], n) for i, j, n in greedy_tiles(item, near, size)]
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
@@ -139,9 +145,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", t
 
     Words are runs of letters and digits in any case; a tile has at least
     `least` words.  A tile has its first word in the item, its first word in
-    the text, and its length.  Items with fewer words than `least`, and texts
-    that are null or empty, match nothing.  The benchmark is compared in
-    blocks of about 16 MB, each against all texts.
+    the text, and its length.  Of an item with fewer words than `least`, all
+    must stand together.  Items and texts without a word match nothing.  The
+    benchmark is compared in blocks of about 16 MB, each against all texts.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).filter(

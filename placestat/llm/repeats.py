@@ -252,11 +252,17 @@ def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_py() for x in column), kind)
 
 
-def repeated_spans(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+def repeated_spans(docs: DataFrame, size: int, repeated_keys: bool) -> tuple[DataFrame, DataFrame]:
     """Texts with their group, and the spans to remove, packed by group."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(1 + total // GROUP_BYTES)
-    grouped = docs.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(groups)).cast("int"))
+    grouped = docs.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(groups)))
+    if repeated_keys:  # different texts under one key go to groups of their own, so that key and group tell them apart
+        digest = F.xxhash64("key", "text")
+        several = docs.groupBy("key").agg(F.min(digest).alias("_a"), F.max(digest).alias("_b")).filter("_a <> _b").select(
+            "key", F.lit(groups).alias("_own"))
+        own = F.col("_own") + digest.bitwiseAND(F.lit((1 << 62) - 1))
+        grouped = grouped.join(several, "key", "left").withColumn("part", F.coalesce(own, "part")).drop("_own")
 
     def mark_texts(texts: pa.Table) -> pa.Table:
         row, _, _, mark = marks(*text_bytes(texts["text"].combine_chunks()), size)
@@ -277,11 +283,11 @@ def repeated_spans(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
         shared = texts > 1
         rows = split_by(part[shared], mark[shared], texts[shared] > COMMON)
         return pa.Table.from_pylist([{"part": p, "marks": m.tobytes(), "common": m[c].tobytes()} for p, (m, c) in rows],
-                                    pa.schema([("part", pa.int32()), ("marks", pa.binary()), ("common", pa.binary())]))
+                                    pa.schema([("part", pa.int64()), ("marks", pa.binary()), ("common", pa.binary())]))
 
-    marked_as = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("marks", pa.binary()), ("holders", pa.binary())])
-    marked = grouped.groupBy("part").applyInArrow(mark_texts, "bucket int, part int, marks binary, holders binary")
-    shared = materialize(marked.groupBy("bucket").applyInArrow(shared_marks, "part int, marks binary, common binary"), "shared-marks")
+    marked_as = pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("marks", pa.binary()), ("holders", pa.binary())])
+    marked = grouped.groupBy("part").applyInArrow(mark_texts, "bucket int, part bigint, marks binary, holders binary")
+    shared = materialize(marked.groupBy("bucket").applyInArrow(shared_marks, "part bigint, marks binary, common binary"), "shared-marks")
 
     def stretches(texts: pa.Table, wanted: pa.Table) -> pa.Table:
         rows = []
@@ -297,7 +303,7 @@ def repeated_spans(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
             first, again = settle(data, start, count, mark, keys[row], size)
             at = start - offsets[row]
             if len(again):
-                rows.append((part, part, keys[row[again]], at[again], count[again], b"", b""))
+                rows.append((part % groups, part, keys[row[again]], at[again], count[again], b"", b""))
             for bucket, (i,) in split_by((mark[first] % np.uint64(groups)).astype(np.int64), first):
                 rows.append((bucket, part, keys[row[i]], at[i], count[i], mark[i].tobytes(),
                              data[spread_out(start[i], count[i] + size - 1)].tobytes()))
@@ -306,7 +312,7 @@ def repeated_spans(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     def packed(rows: list[tuple]) -> pa.Table:
         columns = list(zip(*rows)) if rows else [()] * 7
         bytes_of = lambda c, kind: pa.array([x.astype(kind).tobytes() for x in c], pa.binary())
-        return pa.table({"bucket": pa.array(columns[0], pa.int32()), "part": pa.array(columns[1], pa.int32()),
+        return pa.table({"bucket": pa.array(columns[0], pa.int32()), "part": pa.array(columns[1], pa.int64()),
                          "keys": bytes_of(columns[2], np.int64), "starts": bytes_of(columns[3], np.int32),
                          "counts": bytes_of(columns[4], np.int32), "marks": pa.array(columns[5], pa.binary()),
                          "texts": pa.array(columns[6], pa.binary())})
@@ -333,8 +339,8 @@ def repeated_spans(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
 
     kinds = "keys binary, starts binary, counts binary"
     sent = grouped.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
-        stretches, f"bucket int, part int, {kinds}, marks binary, texts binary")
-    return grouped, materialize(sent.groupBy("bucket").applyInArrow(compare, f"part int, {kinds}"), "repeated-spans")
+        stretches, f"bucket int, part bigint, {kinds}, marks binary, texts binary")
+    return grouped, materialize(sent.groupBy("bucket").applyInArrow(compare, f"part bigint, {kinds}"), "repeated-spans")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 50,
@@ -344,18 +350,20 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     Returns key, n_bytes, n_removed, n_spans (maximal removed runs), the
     SHA-256 digest of what is left, and, with `keep_text`, what is left as
     text; there, bytes of a character cut in two are dropped.  Keys are
-    whole numbers and differ.  Null and empty texts have no bytes; texts
-    shorter than `size` stay whole.
+    whole numbers.  Rows with the same key cut nothing from one another; a
+    text without a key stays whole and cuts nothing.  Null and empty texts
+    have no bytes; texts shorter than `size` stay whole.
     """
     source = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    grouped, spans = repeated_spans(source, size)
+    missing, repeated_keys = source.groupBy("key").count().agg(
+        F.bool_or(F.col("key").isNull()), F.bool_or(F.col("key").isNotNull() & (F.col("count") > 1))).first()
+    grouped, spans = repeated_spans(source.filter("key is not null") if missing else source, size, bool(repeated_keys))
 
     def cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
-        keys = texts["key"].to_numpy()
+        keys, one, copies = np.unique(texts["key"].to_numpy(), return_index=True, return_inverse=True)
+        texts = texts.take(one)  # rows with the same key in a group are equal
         data, offsets = text_bytes(texts["text"].combine_chunks()) if len(texts) else (np.zeros(0, np.uint8), np.zeros(1, np.int64))
-        owner = unpacked(spans["keys"], np.int64)
-        order = np.argsort(keys)
-        row = order[np.searchsorted(keys[order], owner)] if len(owner) else owner
+        row = np.searchsorted(keys, unpacked(spans["keys"], np.int64))
         begin = offsets[row] + unpacked(spans["starts"], np.int32)
         end = begin + unpacked(spans["counts"], np.int32) + size - 1
         depth = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
@@ -369,10 +377,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
                "n_spans": np.diff(runs[offsets]), "kept_sha256": pa.array([hashlib.sha256(x).hexdigest() for x in left], pa.string())}
         if keep_text:
             out["kept_text"] = pa.array([x.decode(errors="ignore") for x in left], pa.string())
-        return pa.table(out)
+        return pa.table(out).take(copies)
 
     more = ", kept_text string" if keep_text else ""
-    return grouped.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(
-        cut, f"key bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string{more}").select(
+    result = grouped.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(
+        cut, f"key bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string{more}")
+    if missing:
+        none = F.lit(0).cast("long")
+        result = result.unionByName(source.filter("key is null").select(
+            "key", F.octet_length("text").cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"),
+            F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"), *([F.col("text").alias("kept_text")] if keep_text else [])))
+    return result.select(
         F.col("key").cast(docs.schema[key].dataType).alias(key), "n_bytes", "n_removed", "n_spans", "kept_sha256",
         *(["kept_text"] if keep_text else []))

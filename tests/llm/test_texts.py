@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from placestat.llm import bpe
 from placestat.llm.bpe import encode_texts, read_vocabulary
 from placestat.llm.columns import prefix_sums
 from placestat.llm.decontaminate import find_benchmark, greedy_tiles
@@ -99,9 +100,9 @@ def test_benchmark_items_are_found_whole_and_rearranged(spark):
     item = words[:24]
     rearranged = words[40:50] + item[16:24] + words[50:55] + item[:8] + item[8:16]
     texts = [" ".join(words), " ".join(rearranged).upper(), " ".join(words[12:]), " ".join(item[:18]), *ODD]
-    benchmark = spark.createDataFrame([(7, " ".join(item)), (7, " ".join(item)), (8, None), (9, "w1 w2"), (10, "")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (7, " ".join(item)), (8, None), (9, "w45 W46"), (10, ""), (11, "w45 w47")], "item_id long, text string")
     got = find_benchmark(frame(spark, texts), benchmark).collect()
-    assert sorted((r.doc_id, r.item_id, r.coverage) for r in got) == [(0, 7, 1.0), (1, 7, 1.0)]
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in got) == [(0, 7, 1.0), (0, 9, 1.0), (1, 7, 1.0), (1, 9, 1.0), (2, 9, 1.0)]
     assert find_benchmark(frame(spark, texts), benchmark.limit(0)).count() == 0
     assert greedy_tiles([1, 2, 3, 4, 5, 6], [4, 5, 6, 9, 1, 2, 3], 3) == [(3, 0, 3), (0, 4, 3)]
 
@@ -166,6 +167,14 @@ def test_tokens_equal_the_tokenizers_library(spark):
         assert got[i].ids == want[i].ids and got[i].decoded == (text or "") and got[i].n_tokens == len(want[i].ids)
 
 
+def test_known_words_take_bounded_memory(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_BYTES", 2000)
+    cache = bpe.Cache(str.encode)
+    for word in ["a", "b" * 3000, *map(str, range(500)), "a"]:
+        assert cache[word] == word.encode()
+        assert sum(map(len, cache)) < 2000 and cache.held <= 2000
+
+
 def without_repeats(texts):
     """What removal of 50-byte strings of earlier texts leaves, string by string."""
     seen, want = set(), {}
@@ -192,6 +201,15 @@ def test_repeated_strings_equal_brute_force(spark):
     assert remove_repeats(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_rows_with_equal_or_missing_keys_cut_nothing_from_one_another(spark):
+    draw = random.Random(13)
+    a, b, c = ("".join(draw.choices("abcdefgh ", k=80)) for _ in range(3))
+    rows = [(None, a), (None, a), (1, a + b), (1, a + b), (2, a + c), (2, c + a), (2, None), (3, b + c)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(None, a), (None, a), (1, a + b), (1, a + b), (2, c), (2, c), (2, ""), (3, "")]
+    assert sorted((r.doc_id or 0, r.kept_text) for r in got) == sorted((i or 0, t) for i, t in want)
+
+
 def test_a_passage_of_very_many_texts_is_removed_to_the_byte(spark):
     draw = random.Random(10)
     passage = "".join(draw.choices("abcdefgh ", k=90))
