@@ -49,7 +49,7 @@ def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 def pooled(scores: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
     """Largest value of each filter in each text, 0 at least; `scores` has a row per window."""
     last = np.maximum(bounds[1:] - width + 1, bounds[:-1])
-    edges = np.stack([bounds[:-1], last], 1).ravel()
+    edges = np.minimum(np.stack([bounds[:-1], last], 1).ravel(), len(scores))  # texts shorter than a window may end beyond
     return np.maximum(per_row(np.maximum, scores, np.append(edges, edges[-1]), 0)[::2], 0)
 
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import time
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from placestat.llm.language import identify_languages
 from placestat.llm.licences import scan_licences
 from placestat.llm.repeats import COMMON, remove_repeats, suffix_sort
 from placestat.llm.simhash import fingerprint, near_duplicates
-from placestat.llm.toxicity import score_toxicity
+from placestat.llm.toxicity import pooled, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, score double, key string"  # the last two clash with inner names
 ENGLISH = "the cat and this dog were with that man from there while she thought about those other things".split()
@@ -53,6 +54,16 @@ def test_languages_are_told_apart_and_odd_texts_are_defined(spark):
     assert identify_languages(docs.limit(0), docs).count() == 0
 
 
+def test_largest_window_of_texts_of_any_length():
+    draw = np.random.default_rng(15)
+    for _ in range(300):
+        width, lengths = int(draw.integers(1, 4)), draw.integers(0, 5, draw.integers(1, 6))
+        bounds = np.append(0, np.cumsum(lengths))
+        scores = draw.normal(size=(max(0, bounds[-1] - width + 1), 2))
+        want = [[max([0, *scores[a:max(a, b - width + 1), f]]) for f in (0, 1)] for a, b in pairwise(bounds)]
+        assert np.array_equal(pooled(scores, bounds, width), want)
+
+
 def test_toxicity_on_held_out_texts(spark):
     clean = sentences(1, 150, ENGLISH)
     draw = random.Random(2)
