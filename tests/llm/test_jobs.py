@@ -53,3 +53,24 @@ def test_ends_of_long_texts_count(spark, folder):
     assert cut[93].n_removed == cut[93].n_bytes > 1 << 20
     found = {(r.doc_id, r.item_id) for r in jobs.contaminated_documents(spark, folder).collect()}
     assert found == {(0, 1), (1, None), (92, 2), (93, 2)}
+
+
+def test_pages_and_vectors_with_odd_rows(spark, tmp_path):
+    urls = ["http://a.org/x", "http://a.org/x", None, "", "no host", "https://b.com/de/1?q", "http://A.org"]
+    html = ["<p>Some words of a page, and more.</p>", None, "", "<", "<p", "</div></p><p>text", "<!-- open <p>text</p>"]
+    ids = [1, 1, None, None, 2, 3, 4]
+    spark.createDataFrame(list(zip(ids, urls, html)), "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert Counter(r.page_id for r in jobs.page_texts(spark, str(tmp_path)).collect()) == Counter(ids)
+    verdicts = jobs.page_verdicts(spark, str(tmp_path)).collect()
+    assert Counter(r.page_id for r in verdicts) == Counter(ids)
+    assert {(r.page_id, r.host, r.rule, r.verdict) for r in verdicts if r.page_id in (1, 3)} == {
+        (1, "a.org", "org/", "allow"), (3, "b.com", "com/de/", "block")}
+
+    vectors = [[1.0, 0.0, 0.5], [1.0, 0.0, 0.5], [0.0, 1.0, 0.2], None, [0.0, 0.0, 0.0], [float("nan"), 1.0, 1.0], [None, 1.0, 1.0], [0.9, 0.1, 0.5]]
+    ids = [1, 1, 2, 3, 4, 5, 6, 7]
+    spark.createDataFrame(list(zip(ids, vectors)), "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = jobs.embedding_duplicates(spark, str(tmp_path)).collect()
+    assert Counter(r.vec_id for r in found) == Counter(ids)
+    assert {r.vec_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6, 7: 1}
+    whitened = jobs.embedding_components(spark, str(tmp_path)).collect()
+    assert {r.vec_id for r in whitened} == {1, 2, 4, 7} and {r.n for r in whitened} == {5}
