@@ -25,8 +25,8 @@ def match_unnumbered_rows(sheet_rows: DataFrame, uploads: DataFrame, students: D
     `candidates` counts the students of the upload's graduating year whose
     name agrees.  Only a single one is taken; an ambiguous name stays open.
     """
-    normalized = clean.normalize_sheet_rows(sheet_rows, rules, with_names=True).checkpoint()
-    accepted = clean.check_required_columns(sheet_rows, rules, normalized).filter("file_ok").select("upload_seq").distinct()
+    normalized = clean.normalize_sheet_rows(sheet_rows, rules).checkpoint()
+    accepted = clean.check_required_columns(sheet_rows, rules).filter("file_ok").select("upload_seq").distinct()
     khub = clean.routed_rows(sheet_rows, rules, normalized).filter("upload_type = 'khub'")
     open_rows = clean.screen_rows(sheet_rows, rules, khub).filter("disposition = 'no_roll'").select(*clean.ROW_KEY)
     name = F.element_at("fields", F.lit("student_name"))
