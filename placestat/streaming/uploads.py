@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placestat.functions.common import ws_trim
-from placestat.operators.clean import ROW_KEY
+from placestat.operators.clean import ROW_KEY, broadcast_if_small
 from placestat.operators.running import max_before
 from placestat.plans.ingest import ingest
 from placestat.plans.store import SnapshotStore
@@ -168,7 +168,7 @@ def _load_landed(store: SnapshotStore, loaded_at: datetime | None) -> DataFrame:
         rows = spark.createDataFrame([], schema_of("sheet_rows"))
     seen = store.read("upload_manifests") if store.has("upload_manifests") else \
         spark.createDataFrame([], schema_of("upload_batches"))
-    return ingest(store, rows.join(seen.select("upload_seq"), "upload_seq", "left_semi"), seen, loaded_at)
+    return ingest(store, rows.join(broadcast_if_small(seen.select("upload_seq")), "upload_seq", "left_semi"), seen, loaded_at)
 
 
 def _apply_uploads(store: SnapshotStore, loaded_at: datetime | None):

@@ -113,7 +113,7 @@ def test_rows_that_arrive_runs_after_their_manifest_are_loaded(spark, small, sto
         os.rename(os.path.join(later, str(i)), p)
     log = uploads.stream_ingest_uploads(spark, src, store, loaded_at=WHEN)
     t = load_tables(spark, small)
-    want = t["upload_batches"].join(t["sheet_rows"], "upload_seq", "left_semi").select("upload_seq")
+    want = t["sheet_rows"].join(t["upload_batches"], "upload_seq", "left_semi").groupBy("upload_seq").count()
     assert _rows(store.read("applied_uploads")) == _rows(want)
     assert log.count() > 0
 
