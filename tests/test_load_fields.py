@@ -1,5 +1,6 @@
 """What a load reads of raw rows: the same values as the normalised rows, and small tables sent to large ones."""
 
+from placestat.functions.common import JS_SPACES, ws_blank, ws_trim
 from placestat.operators import clean
 from placestat.schemas import schema_of
 
@@ -33,3 +34,12 @@ def test_only_small_key_sets_are_broadcast(spark):
             assert found.count() == 10
     finally:
         spark.conf.set(name, before)
+
+
+def test_texts_lose_white_space_at_both_ends(spark):
+    texts = [None, "", "a", "é", "a b", "x\u00a0", "\ufeff7", "é ", " \u3000", "\x7f", "ok é", *JS_SPACES]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", ws_trim("t").alias("trimmed"), ws_blank("t").alias("blank")).collect()
+    for r in got:
+        want = None if r["t"] is None else r["t"].strip(JS_SPACES)
+        assert (r["trimmed"], r["blank"]) == (want, None if want is None else want == "")
