@@ -1,7 +1,10 @@
 """What a load reads of raw rows: the same values as the normalised rows, and small tables sent to large ones."""
 
+from datetime import datetime
+
 from placestat.functions.common import JS_SPACES, ws_blank, ws_trim
 from placestat.operators import clean
+from placestat.plans.ingest import LoadPlan
 from placestat.schemas import schema_of
 
 
@@ -43,3 +46,26 @@ def test_texts_lose_white_space_at_both_ends(spark):
     for r in got:
         want = None if r["t"] is None else r["t"].strip(JS_SPACES)
         assert (r["trimmed"], r["blank"]) == (want, None if want is None else want == "")
+
+
+def _uploads(spark):
+    """Made-up uploads: one with a placements and an FMML sheet, one whose placements sheet lacks the company."""
+    def row(seq, sheet, name, no, **cells):
+        return seq, sheet, name, no, [(h.replace("_", " "), v, "text") for h, v in cells.items()]
+    rows = [row(1, 1, "Placements", 2, Roll_No="R1", Name="Asha", Company="Acme", Package="4"),
+            row(1, 2, "FMML", 2, Roll_No="R1", Name="Asha", Score="70 %"),
+            row(1, 2, "FMML", 3, Roll_No="R2", Name="Bina", Score="1000"),
+            row(2, 1, "Placements", 2, Roll_No="R3", Name="Chand"),
+            row(2, 2, "FMML", 2, Roll_No="R3", Name="Chand", Score="50")]
+    batches = [(seq, "made up.xlsx", 2024, 1, datetime(2024, 1, seq)) for seq in (1, 2)]
+    return spark.createDataFrame(rows, schema_of("sheet_rows")), spark.createDataFrame(batches, schema_of("upload_batches"))
+
+
+def test_load_of_one_type_cleans_only_its_sheets(spark):
+    rows, batches = _uploads(spark)
+    plan, whole = LoadPlan(rows, batches, only="fmml"), LoadPlan(rows, batches)
+    assert {r["upload_type"] for r in plan.judged.collect()} == {"fmml"}
+    # The second file lacks a column in its other sheet, so none of its rows load.
+    assert [r["roll_no"] for r in plan.staged().collect()] == ["R1"]
+    assert plan.staged().collect() == whole.staged().filter("upload_type = 'fmml'").collect()
+    assert sorted(plan.checked.collect()) == sorted(whole.checked.collect())
