@@ -30,17 +30,19 @@ def _changes(rows: DataFrame, table: str, state: dict[str, Column]) -> DataFrame
     """
     key = ["roll_no", "company"]
     order = Window.partitionBy(*key).orderBy("_seq")
-    after = rows.select(*key, "_seq", F.struct(*[c.cast("string").alias(n) for n, c in state.items()]).alias("state"))
+    after = rows.select(*key, "_seq", F.struct(*[c.alias(n) for n, c in state.items()]).alias("state"))
     last = F.lead("_seq.u").over(order)
     after = after.withColumn("_next", last).filter(F.col("_next").isNull() | (F.col("_next") != F.col("_seq.u")))
     steps = after.withColumn("before", F.lag("state").over(order)).filter("_seq.s = 1")
-    cells = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col("before")[n].alias("old_value"),
-                               F.col("state")[n].alias("new_value")) for n in state])
-    differs = F.filter(cells, lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))
+    # Only values that differ are turned into text.
+    cells = F.array(*[F.when(~F.col("before")[n].eqNullSafe(F.col("state")[n]), F.struct(
+        F.lit(n).alias("column_name"), F.col("before")[n].cast("string").alias("old_value"),
+        F.col("state")[n].cast("string").alias("new_value"))) for n in state])
     return steps.select(
         F.col("_seq.u").alias("upload_seq"), F.lit(table).alias("table_name"), *key,
-        F.when(F.col("before").isNull(), "insert").otherwise("update").alias("action"), F.explode(differs).alias("cell"),
-    ).select("upload_seq", "table_name", *key, "cell.column_name", "action", "cell.old_value", "cell.new_value")
+        F.when(F.col("before").isNull(), "insert").otherwise("update").alias("action"), F.explode(cells).alias("cell"),
+    ).filter(F.col("cell").isNotNull()).select(
+        "upload_seq", "table_name", *key, "cell.column_name", "action", "cell.old_value", "cell.new_value")
 
 
 def upload_change_log(t: Tables, staged: DataFrame) -> DataFrame:

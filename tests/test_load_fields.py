@@ -4,8 +4,11 @@ from datetime import datetime
 
 from placestat.functions.common import JS_SPACES, ws_blank, ws_trim
 from placestat.operators import clean
+from placestat.operators.change_log import upload_change_log
+from placestat.operators.merge import merge_fmml, merge_offers
 from placestat.plans.ingest import LoadPlan
 from placestat.schemas import schema_of
+from placestat.sources.tables import Tables
 
 
 def test_load_reads_the_values_of_the_normalised_rows(spark):
@@ -69,3 +72,15 @@ def test_load_of_one_type_cleans_only_its_sheets(spark):
     assert [r["roll_no"] for r in plan.staged().collect()] == ["R1"]
     assert plan.staged().collect() == whole.staged().filter("upload_type = 'fmml'").collect()
     assert sorted(plan.checked.collect()) == sorted(whole.checked.collect())
+
+
+def test_merged_rows_are_grouped_once_and_only_changed_values_become_text(spark):
+    staged = LoadPlan(*_uploads(spark)).staged()
+    stored = {n: spark.createDataFrame([], schema_of(n)) for n in ("students", "placements", "fmml_participation")}
+    for merged in (merge_offers(stored["placements"], staged), merge_fmml(stored["fmml_participation"], staged)):
+        assert "max_by" not in merged._jdf.queryExecution().toString()
+        assert [r["roll_no"] for r in merged.collect()] == ["R1"]
+    log = upload_change_log(Tables(spark, stored), staged)
+    assert "lambda" not in log._jdf.queryExecution().toString()
+    assert ("placements", "R1", "ctc_lpa", None, "4.00") in {
+        (r["table_name"], r["roll_no"], r["column_name"], r["old_value"], r["new_value"]) for r in log.collect()}
