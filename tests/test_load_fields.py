@@ -5,7 +5,7 @@ from datetime import datetime
 from placestat.functions.common import JS_SPACES, ws_blank, ws_trim
 from placestat.operators import clean
 from placestat.operators.change_log import upload_change_log
-from placestat.operators.merge import merge_fmml, merge_offers
+from placestat.operators.merge import merge_fmml, merge_offers, merge_students
 from placestat.plans.ingest import LoadPlan
 from placestat.schemas import schema_of
 from placestat.sources.tables import Tables
@@ -84,3 +84,20 @@ def test_merged_rows_are_grouped_once_and_only_changed_values_become_text(spark)
     assert "lambda" not in log._jdf.queryExecution().toString()
     assert ("placements", "R1", "ctc_lpa", None, "4.00") in {
         (r["table_name"], r["roll_no"], r["column_name"], r["old_value"], r["new_value"]) for r in log.collect()}
+
+
+def test_staged_students_are_laid_over_stored_ones_in_one_join(spark):
+    staged = LoadPlan(*_uploads(spark)).staged()
+    loaded = datetime(2024, 2, 1)
+
+    def student(roll, name, year):
+        return roll, name, "KIET", "CSE", year, "Female", None, None, None, "1", None, datetime(2020, 1, 1)
+    stored = [student("R1", "Old", 2020), student("R8", "Stays", 2021)]
+    merged = merge_students(spark.createDataFrame(stored, schema_of("students")), staged, loaded)
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    want = [("R1", "Asha", 2020, "Female", "1"), ("R8", "Stays", 2021, "Female", "1")]
+    values = ["roll_no", "name", "passout_year", "gender", "phone"]
+    assert [tuple(r) for r in merged.select(*values).orderBy("roll_no").collect()] == want
+    # Repeated stored rows become one only where a row is staged for them.
+    again = merge_students(spark.createDataFrame(stored * 2, schema_of("students")), staged, loaded)
+    assert [tuple(r) for r in again.select(*values).orderBy("roll_no").collect()] == [*want, want[1]]
