@@ -5,7 +5,7 @@ from datetime import datetime
 from placestat.functions.common import JS_SPACES, ws_blank, ws_trim
 from placestat.operators import clean
 from placestat.operators.change_log import upload_change_log
-from placestat.operators.merge import merge_fmml, merge_offers, merge_students
+from placestat.operators.merge import STUDENT_VALUES, merge_fmml, merge_offers, merge_students
 from placestat.plans.ingest import LoadPlan
 from placestat.schemas import schema_of
 from placestat.sources.tables import Tables
@@ -86,8 +86,28 @@ def test_merged_rows_are_grouped_once_and_only_changed_values_become_text(spark)
         (r["table_name"], r["roll_no"], r["column_name"], r["old_value"], r["new_value"]) for r in log.collect()}
 
 
+def test_load_cleans_only_what_is_read_of_it(spark):
+    rows, batches = _uploads(spark)
+    whole = LoadPlan(rows, batches)
+    keys = ["upload_seq", "sheet_index", "row_no", "upload_type", "passout_year"]
+    for columns in ((), STUDENT_VALUES):
+        plan = LoadPlan(rows, batches, columns=columns)
+        staged = plan.staged()
+        assert set(staged.columns) == {*keys, *columns}
+        assert sorted(staged.collect()) == sorted(whole.staged().select(*staged.columns).collect())
+        assert sorted(plan.history_rows().collect()) == sorted(whole.history_rows().collect())
+
+
+def test_rows_without_copies_are_not_sorted(spark):
+    rows, _ = _uploads(spark)
+    layouts = clean.load_layouts(rows).checkpoint()
+    assert "Aggregate" not in clean.load_fields(rows, layouts)._jdf.queryExecution().toString()
+    twice = clean.load_fields(rows.unionByName(rows.filter("upload_seq = 1")), layouts)
+    assert sorted(twice.select(*clean.ROW_KEY).collect()) == sorted(rows.select(*clean.ROW_KEY).collect())
+
+
 def test_staged_students_are_laid_over_stored_ones_in_one_join(spark):
-    staged = LoadPlan(*_uploads(spark)).staged()
+    staged = LoadPlan(*_uploads(spark), columns=STUDENT_VALUES).staged()
     loaded = datetime(2024, 2, 1)
 
     def student(roll, name, year):
