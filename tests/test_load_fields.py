@@ -89,13 +89,14 @@ def test_merged_rows_are_grouped_once_and_only_changed_values_become_text(spark)
 def test_load_cleans_only_what_is_read_of_it(spark):
     rows, batches = _uploads(spark)
     whole = LoadPlan(rows, batches)
+    history = sorted(whole.history_rows().collect())
     keys = ["upload_seq", "sheet_index", "row_no", "upload_type", "passout_year"]
     for columns in ((), STUDENT_VALUES):
         plan = LoadPlan(rows, batches, columns=columns)
         staged = plan.staged()
         assert set(staged.columns) == {*keys, *columns}
         assert sorted(staged.collect()) == sorted(whole.staged().select(*staged.columns).collect())
-        assert sorted(plan.history_rows().collect()) == sorted(whole.history_rows().collect())
+        assert sorted(plan.history_rows().collect()) == history
 
 
 def test_rows_without_copies_are_not_sorted(spark):
@@ -107,7 +108,7 @@ def test_rows_without_copies_are_not_sorted(spark):
 
 
 def test_staged_students_are_laid_over_stored_ones_in_one_join(spark):
-    staged = LoadPlan(*_uploads(spark), columns=STUDENT_VALUES).staged()
+    staged = LoadPlan(*_uploads(spark), columns=STUDENT_VALUES).staged().checkpoint()
     loaded = datetime(2024, 2, 1)
 
     def student(roll, name, year):
